@@ -1,0 +1,11 @@
+"""DuckDB SQL stating what the exactly-defined jobs return, used to test them.
+
+The SQL runs over views named like the landed tables (flights, tickets, airports,
+column_types). Shared cleaning steps are CTEs prepended to each statement.
+"""
+
+from __future__ import annotations
+
+
+def all_sql() -> dict[str, str]:
+    return {}
