@@ -406,3 +406,45 @@ def unknown_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     known = cleaning.scan_null_tokens(_raw(spark, source_dir, "airports")).select(
         to_code("IATA_CODE", None).alias("code")).where(F.col("code").isNotNull())
     return quality.unknown_codes(slots(legs, "flights").unionByName(slots(tix, "tickets")), known)
+
+
+# ---------------------------------------------------------------- sketches, graphs and models
+
+def approx_distinct_tails_per_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import approx
+    return approx.approx_distinct_tails(_flights(spark, source_dir))
+
+
+def approx_route_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import approx
+    return approx.approx_route_delay_quantiles(_engineered(spark, source_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    from ..operators import approx
+    return approx.heavy_routes(_engineered(spark, source_dir), share)
+
+
+def airport_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import graph
+    return graph.connected_components(_flights(spark, source_dir))
+
+
+def min_hops_from_hub(spark: SparkSession, source_dir: str, hub: str | None = None) -> DataFrame:
+    from ..operators import graph
+    return graph.min_hops(_flights(spark, source_dir), hub)
+
+
+def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import graph
+    return graph.hub_rank(_flights(spark, source_dir))
+
+
+def cancellation_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import models
+    return models.cancellation_risk_scores(_flights(spark, source_dir))
+
+
+def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import models
+    return models.arrival_delay_model(_engineered(spark, source_dir))
