@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +79,21 @@ def delay_features(engineered: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delay_model(engineered: DataFrame, reg_param: float = 1.0) -> DataFrame:
+def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0)) -> DataFrame:
     """Every flown leg with a known delay, its split and the predicted arrival delay in minutes.
 
     A ridge linear regression on one-hot carrier, origin, destination, month and weekday plus
-    distance, fitted on the 'train' split only; the 'test' legs measure held-out error.
+    distance, fitted on the 'train' split only. The ridge strength is chosen among
+    ``reg_params`` by RMSE on a validation part of the training legs, so weak features shrink
+    toward the mean delay instead of overfitting; the 'test' legs measure held-out error.
     """
     data = delay_features(engineered)
-    lin = LinearRegression(featuresCol="features", labelCol="arr_delay", regParam=reg_param,
-                           elasticNetParam=0.0, maxIter=100)
+    lin = LinearRegression(featuresCol="features", labelCol="arr_delay", elasticNetParam=0.0, maxIter=100)
     pipe = Pipeline(stages=[*_encoder(DELAY_CATEGORICAL, ["distance", "distance_missing"]), lin])
-    model = pipe.fit(data.where(F.col("split") == "train"))
+    grid = ParamGridBuilder().addGrid(lin.regParam, list(reg_params)).build()
+    search = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+                                  evaluator=RegressionEvaluator(labelCol="arr_delay", metricName="rmse"))
+    model = search.fit(data.where(F.col("split") == "train")).bestModel
     return model.transform(data).select(
         "FL_DATE", "op_carrier", "OP_CARRIER_FL_NUM", "origin", "dest", "round_trip_id", "LOAD_TS",
         "split", "arr_delay", F.col("prediction").alias("predicted_arr_delay"),
