@@ -94,12 +94,14 @@ def clean_flights_all_dates(raw: DataFrame) -> DataFrame:
 
 def flights_in_quarter(raw: DataFrame, year: int = 2019, quarter: int = 1) -> DataFrame:
     """Raw flight rows (null tokens applied, still text) whose FL_DATE lies in the quarter."""
-    df = alias_dest(scan_null_tokens(normalize_headers(raw)))
+    df = normalize_headers(raw)
     if "FL_DATE" in df.columns:
         start, end = quarter_bounds(year, quarter)
-        # A valid ISO date of the quarter always lies in this text range; stated on the raw
-        # column it becomes a Parquet pushed filter before any parsing.
+        # A valid ISO date of the quarter always lies in this text range and no null token does;
+        # stated on the landed column it becomes a Parquet pushed filter before any parsing.
         df = df.where((F.col("FL_DATE") >= start) & (F.col("FL_DATE") < end))
+    df = alias_dest(scan_null_tokens(df))
+    if "FL_DATE" in df.columns:
         df = df.where(in_quarter(to_timestamp_iso(df["FL_DATE"]), year, quarter))
     return df
 

@@ -86,6 +86,8 @@ def quarter_review(spark: SparkSession, source_dir: str, output_dir: str | None
     display("row counts", quality.table_row_counts(
         {"airports": t["airports"], "flights": t["flights"], "tickets": t["tickets"]}))
     display("first issues", t["issue_log"].orderBy("issue", "column", "IATA_CODE", "value").limit(5))
+    display("first engineered legs", t["flights_engineered"].orderBy(
+        "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "LOAD_TS").limit(3))
     display("busiest routes", t["busiest_routes"])
     display("recommended routes", t["recommended_routes"])
     display("breakeven", t["breakeven_top5"])

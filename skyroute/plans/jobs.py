@@ -51,6 +51,15 @@ def _summary(spark: SparkSession, source_dir: str, operating_cost: float = 0.0)
     return routes.route_summary(_engineered(spark, source_dir), _tickets(spark, source_dir), operating_cost)
 
 
+def _route_table(spark: SparkSession, source_dir: str, operating_cost: float = 0.0) -> DataFrame:
+    """The route summary materialised in the checkpoint folder, for jobs that read it twice.
+
+    It has one row per route, so storing it is cheap, and the leg table is scanned once.
+    """
+    config.ensure_checkpoint_dir(spark)
+    return _summary(spark, source_dir, operating_cost).checkpoint(eager=True)
+
+
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return (output_dir or config.output_dir(spark, job)).rstrip("/")
 
@@ -115,8 +124,10 @@ def default_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_quarter(spark: SparkSession, source_dir: str, year: int = 2019, quarter: int = 1) -> DataFrame:
     """Flight rows dated in the quarter, text unchanged, with the parsed date."""
-    df = filters.filter_quarter(cleaning.scan_null_tokens(_raw(spark, source_dir, "flights")),
-                                year=year, quarter=quarter)
+    # No null token reads as an ISO date, so the quarter filter can run on the landed text, where
+    # its text range pushes into the Parquet scan; null tokens are applied to the kept rows.
+    df = cleaning.scan_null_tokens(filters.filter_quarter(_raw(spark, source_dir, "flights"), year=year,
+                                                          quarter=quarter))
     return df.select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DESTINATION", "LOAD_TS",
                      "fl_date_ts")
 
@@ -314,7 +325,7 @@ def metric_moments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def route_scores(spark: SparkSession, source_dir: str, weights=scoring.DEFAULT_WEIGHTS) -> DataFrame:
-    return scoring.route_scores(_summary(spark, source_dir), weights)
+    return scoring.route_scores(_route_table(spark, source_dir), weights)
 
 
 def route_breakeven(spark: SparkSession, source_dir: str, aircraft_cost: float = 0.0) -> DataFrame:
@@ -336,14 +347,14 @@ def most_profitable_routes(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 
 def recommended_routes(spark: SparkSession, source_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
-    scored = scoring.route_scores(_summary(spark, source_dir))
+    scored = scoring.route_scores(_route_table(spark, source_dir))
     out = _out(spark, output_dir, "recommended_routes")
     return _save(spark, scoring.recommended_routes(scored, k), f"{out}/recommended_routes")
 
 
 def breakeven_top5(spark: SparkSession, source_dir: str, aircraft_cost: float = 0.0,
                    output_dir: str | None = None) -> DataFrame:
-    top = scoring.recommended_routes(scoring.route_scores(_summary(spark, source_dir)), 5)
+    top = scoring.recommended_routes(scoring.route_scores(_route_table(spark, source_dir)), 5)
     out = _out(spark, output_dir, "breakeven_top5")
     return _save(spark, scoring.breakeven_top5(top, aircraft_cost), f"{out}/breakeven_top5")
 
@@ -448,3 +459,32 @@ def cancellation_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators import models
     return models.arrival_delay_model(_engineered(spark, source_dir))
+
+
+# ---------------------------------------------------------------- corrections and landing
+
+def route_summary_latest(spark: SparkSession, source_dir: str, operating_cost: float = 0.0) -> DataFrame:
+    """Route summary over corrected legs: the latest landed version of each leg key only.
+
+    Resent corrections replace their earlier versions and exact repeats collapse, so a leg counts
+    once with its final cancellation flag and delay. Tickets are used as landed.
+    """
+    from ..streaming.upsert import FLIGHT_KEY, latest_per_key
+
+    legs = latest_per_key(_flights(spark, source_dir), FLIGHT_KEY, "LOAD_TS")
+    return routes.route_summary(features.engineer_flights(legs), _tickets(spark, source_dir), operating_cost)
+
+
+def landing_latency(spark: SparkSession, source_dir: str, close_hours: int = 192) -> DataFrame:
+    """Per carrier: landed 2019 Q1 legs, approximate median and 95th percentile hours from the
+    flight day's midnight to landing, and the share landing at or after ``close_hours``."""
+    legs = _flights(spark, source_dir)
+    hours = (F.unix_micros(F.col("LOAD_TS").cast("timestamp")) - F.unix_micros(F.col("FL_DATE").cast("timestamp"))) / 3.6e9
+    q = F.percentile_approx(hours, [0.5, 0.95], 10000)
+    return (
+        legs.groupBy(F.col("OP_CARRIER").alias("op_carrier"))
+        .agg(F.count(F.lit(1)).alias("legs"), q.alias("_q"),
+             F.avg((hours >= close_hours).cast("double")).alias("late_share"))
+        .select("op_carrier", "legs", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p95_hours"),
+                "late_share")
+    )

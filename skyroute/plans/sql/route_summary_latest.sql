@@ -1,0 +1,13 @@
+SELECT t.round_trip_id, t.completed_round_trips, r.total_revenue, t.on_time_arr_rate,
+  0.0 AS operating_cost, coalesce(r.total_revenue, 0.0) AS operating_profit
+FROM (
+  SELECT round_trip_id, min(legs) AS completed_round_trips, sum(ok) / sum(legs) AS on_time_arr_rate
+  FROM (SELECT least(ORIGIN, DEST) || '-' || greatest(ORIGIN, DEST) AS round_trip_id, ORIGIN || '>' || DEST AS leg_dir,
+          count(*) AS legs, count(*) FILTER (WHERE coalesce(ARR_DELAY <= 0, false)) AS ok
+        FROM (SELECT * FROM flights_clean
+              QUALIFY LOAD_TS = max(LOAD_TS) OVER (PARTITION BY FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN)
+                AND row_number() OVER (PARTITION BY FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, LOAD_TS) = 1) l
+        WHERE CANCELLED = 0 GROUP BY ALL) d
+  GROUP BY round_trip_id) t
+LEFT JOIN (SELECT round_trip_id, coalesce(sum(itinerary_revenue), 0.0) AS total_revenue FROM rt_tickets GROUP BY round_trip_id) r
+USING (round_trip_id)
