@@ -94,40 +94,57 @@ def min_hops(legs: DataFrame, hub: str | None = None, max_rounds: int = 1000) ->
     return reached
 
 
-# Largest node table broadcast to the edge joins (about 16 bytes a node); beyond it, shuffle joins.
-BROADCAST_NODE_LIMIT = 2_000_000
+# Edges per partition of the graph tables: the edge table is bounded by the number of routes, so
+# a handful of partitions carries it, and more partitions only add per-round task overhead.
+EDGES_PER_PARTITION = 250_000
 
 
-def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+def graph_partitions(edges: DataFrame) -> int:
+    """Partition count for iterating over ``edges``: one per EDGES_PER_PARTITION edges, at least one."""
+    return max(1, -(-edges.count() // EDGES_PER_PARTITION))
+
+
+def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 1000,
              check_every: int = 10) -> DataFrame:
     """(code, rank): PageRank over leg-weighted edges; dangling nodes spread their rank evenly.
 
     With a uniform teleport and uniform redistribution of dangling mass, the ranks are the
     normalised solution of ``x = (1 - d) / N + d * P^T x`` (P the leg-weighted transition matrix
     with empty rows for dangling nodes). Iterating that system needs no global sum per round, so
-    each round reads the previous state once and the lineage grows linearly; the state is
-    checkpointed and the largest relative change checked against ``tol`` every ``check_every``
-    rounds. The node table is counted once: when it is within ``BROADCAST_NODE_LIMIT`` the state
-    is broadcast to the edge join, otherwise both sides shuffle. One final sum normalises.
+    each round reads the previous state once and the lineage grows linearly.
+
+    The transition table is hash-partitioned by source and the node table by code into the same
+    number of partitions (sized from the edge count), and both are checkpointed that way. Each
+    round joins the state to the edges without moving the edges and shuffles once, summing
+    contributions by destination into the same partitioning, ready for the next round. Every
+    ``check_every`` rounds the state is checkpointed and the largest relative change compared with
+    ``tol``; stopping at a change of ``tol`` leaves a relative error of about 6 x ``tol``. One
+    final sum normalises.
     """
-    edges = weighted_edges(legs)
+    spark = legs.sparkSession
+    edges = _checkpoint(weighted_edges(legs))
+    n_parts = graph_partitions(edges)
     nodes = _checkpoint(graph_nodes(edges))
     n = nodes.count()
     if n == 0:
-        return legs.sparkSession.createDataFrame([], "code string, rank double")
-    side = F.broadcast if n <= BROADCAST_NODE_LIMIT else (lambda df: df)
+        return spark.createDataFrame([], "code string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    trans = _checkpoint(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    # A zero-weight self edge per node makes every node a destination, so each round's sum by
+    # destination already yields the whole next state, without joining back to the node table.
+    keep_alive = nodes.select(F.col("code").alias("src"), F.col("code").alias("dst"), F.lit(0.0).alias("p"))
+    trans = _checkpoint(
+        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
+        .unionByName(keep_alive).repartition(n_parts, "src"))
     teleport = F.lit((1.0 - damping) / n)
-    state = nodes.select("code", teleport.alias("x"))
+    state = _checkpoint(nodes.select(F.col("code").alias("src"), teleport.alias("x")).repartition(n_parts, "src"))
     for i in range(1, max_rounds + 1):
-        inflow = (trans.join(side(state.select(F.col("code").alias("src"), "x")), "src")
-                  .groupBy(F.col("dst").alias("code")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        new = nodes.join(side(inflow), "code", "left").select(
-            "code", (teleport + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"))
+        new = (trans.join(state, "src")
+               .repartition(n_parts, "dst")
+               .groupBy(F.col("dst").alias("src"))
+               .agg((teleport + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")))
         if i % check_every == 0:
             new = _checkpoint(new)
-            delta = (new.join(side(state.withColumnRenamed("x", "_old")), "code")
+            delta = (new.join(state.withColumnRenamed("x", "_old"), "src")
                      .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).collect()[0][0])
             state = new
             if delta is None or delta < tol:
@@ -135,4 +152,4 @@ def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rou
         else:
             state = new
     total = F.broadcast(state.agg(F.sum("x").alias("_total")))
-    return state.crossJoin(total).select("code", (F.col("x") / F.col("_total")).alias("rank"))
+    return state.crossJoin(total).select(F.col("src").alias("code"), (F.col("x") / F.col("_total")).alias("rank"))
