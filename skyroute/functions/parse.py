@@ -21,7 +21,12 @@ NULL_TOKENS = [
 WHITE_SPACE_CLASS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-EDGE_SPACE = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
+# The same characters as a plain string, for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Optional sign, digits with optional point and fraction (or point and digits), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -44,20 +49,57 @@ def null_tokens(c: Column | str) -> Column:
 
 def strip_edges(c: Column | str) -> Column:
     """Remove Unicode white space from both ends; inner characters are kept."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
+
+
+_ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_ASCII_UPPER = _ASCII_LOWER.upper()
+
+
+def upper_unicode(c: Column) -> Column:
+    """Upper case with Unicode rules; pure-ASCII text (as many bytes as characters) takes a
+    plain letter mapping, which gives the same result without the general case mapper."""
+    return F.when(F.length(c) == F.octet_length(c), F.translate(c, _ASCII_LOWER, _ASCII_UPPER)).otherwise(F.upper(c))
+
+
+def code_of_text(text: Column, missing: str | None = "NAN") -> Column:
+    """Step 2 of code normalisation: upper-case stripped text; NULL becomes ``missing``."""
+    code = upper_unicode(text)
+    return code if missing is None else F.coalesce(code, F.lit(missing))
+
+
+# Code normalisation as successive steps (see apply_steps).
+CODE_STEPS = (strip_edges, code_of_text)
 
 
 def to_code(c: Column | str, missing: str | None = "NAN") -> Column:
     """Comparable code: stripped and upper-cased; a NULL becomes ``missing`` (kept NULL for None)."""
-    code = F.upper(strip_edges(c))
+    code = upper_unicode(strip_edges(c))
     return code if missing is None else F.coalesce(code, F.lit(missing))
 
 
+def number_text(c: Column | str) -> Column:
+    """Step 1 of number parsing: the text without edge white space."""
+    return strip_edges(c)
+
+
+def number_value(text: Column) -> Column:
+    """Step 2: the value of text that has plain decimal syntax, else NULL (may be infinite)."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """Step 3: NULL for infinite values."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+# Number parsing as successive steps, for applying one projection per step (see apply_steps).
+NUMBER_STEPS = (number_text, number_value, finite)
+
+
 def to_double(c: Column | str) -> Column:
     """Plain decimal text to double; junk, NaN and infinite values give NULL."""
-    text = strip_edges(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return finite(number_value(number_text(c)))
 
 
 def to_whole(c: Column | str) -> Column:
@@ -85,3 +127,18 @@ def to_timestamp_iso(c: Column | str) -> Column:
     """ISO date or date-time text to a zone-less timestamp; other forms and impossible dates give NULL."""
     c = _col(c)
     return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def apply_steps(df, steps: dict):
+    """Apply per-column chains of Column functions as successive projections.
+
+    ``steps`` maps a column name to a sequence of functions; step i of every column runs in the
+    i-th projection. A step that reads its input twice (a guard and a cast) then reads a column
+    computed once, because Catalyst does not merge a projection when that would repeat an
+    expensive expression.
+    """
+    depth = max((len(v) for v in steps.values()), default=0)
+    for i in range(depth):
+        df = df.select([steps[c][i](F.col(c)).alias(c) if c in steps and i < len(steps[c]) else F.col(c)
+                        for c in df.columns])
+    return df

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parse import (
-    clamp_flag,
+    CODE_STEPS,
+    NUMBER_STEPS,
+    apply_steps,
     null_tokens,
     to_code,
     to_double,
     to_timestamp_iso,
     to_whole,
-    truncate_flag,
 )
 
 FLIGHT_CODE_COLUMNS = ["OP_CARRIER", "ORIGIN", "DEST"]
@@ -71,20 +72,33 @@ def _with(df: DataFrame, replacements: dict[str, Column]) -> DataFrame:
     return df.select([replacements[c].alias(c) if c in replacements else df[c] for c in df.columns])
 
 
+def _whole_steps():
+    return (*NUMBER_STEPS, lambda x: F.when((x % 1 == 0) & (F.abs(x) < 9.2e18), x.cast("long")))
+
+
+def _clamp_steps():
+    return (*NUMBER_STEPS, lambda x: F.least(F.greatest(F.coalesce(x, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).cast("long"))
+
+
+def _truncate_steps():
+    return (*NUMBER_STEPS, lambda x: F.least(F.greatest(F.coalesce(x, F.lit(0.0)), F.lit(-9.2e18)),
+                                             F.lit(9.2e18)).cast("long"))
+
+
 def type_flights(df: DataFrame) -> DataFrame:
     """Type the flight columns: codes, doubles, the 0/1 cancellation flag and the date."""
-    rules: dict[str, Column] = {}
+    steps: dict[str, tuple] = {}
     if "FL_DATE" in df.columns:
-        rules["FL_DATE"] = to_timestamp_iso(df["FL_DATE"])
+        steps["FL_DATE"] = (to_timestamp_iso,)
     for c in FLIGHT_CODE_COLUMNS:
         if c in df.columns:
-            rules[c] = to_code(df[c])
+            steps[c] = CODE_STEPS
     for c in FLIGHT_NUMERIC_COLUMNS:
         if c in df.columns:
-            rules[c] = to_double(df[c])
+            steps[c] = NUMBER_STEPS
     if "CANCELLED" in df.columns:
-        rules["CANCELLED"] = clamp_flag(df["CANCELLED"])
-    return _with(df, rules)
+        steps["CANCELLED"] = _clamp_steps()
+    return apply_steps(df, steps)
 
 
 def clean_flights_all_dates(raw: DataFrame) -> DataFrame:
@@ -112,19 +126,19 @@ def ingest_flights(raw: DataFrame, year: int = 2019, quarter: int = 1) -> DataFr
 
 
 def type_tickets(df: DataFrame) -> DataFrame:
-    rules: dict[str, Column] = {}
+    steps: dict[str, tuple] = {}
     for c in ("YEAR", "QUARTER"):
         if c in df.columns:
-            rules[c] = to_whole(df[c])
+            steps[c] = _whole_steps()
     for c in TICKET_CODE_COLUMNS:
         if c in df.columns:
-            rules[c] = to_code(df[c])
+            steps[c] = CODE_STEPS
     for c in TICKET_NUMERIC_COLUMNS:
         if c in df.columns:
-            rules[c] = to_double(df[c])
+            steps[c] = NUMBER_STEPS
     if "ROUNDTRIP" in df.columns:
-        rules["ROUNDTRIP"] = truncate_flag(df["ROUNDTRIP"])
-    return _with(df, rules)
+        steps["ROUNDTRIP"] = _truncate_steps()
+    return apply_steps(df, steps)
 
 
 def clean_tickets_all_periods(raw: DataFrame) -> DataFrame:
@@ -151,7 +165,7 @@ def ingest_airports(raw: DataFrame) -> DataFrame:
     """Airport listing with null tokens applied and IATA_CODE normalised; every row kept."""
     df = scan_null_tokens(normalize_headers(raw))
     if "IATA_CODE" in df.columns:
-        df = _with(df, {"IATA_CODE": to_code(df["IATA_CODE"])})
+        df = apply_steps(df, {"IATA_CODE": CODE_STEPS})
     return df
 
 

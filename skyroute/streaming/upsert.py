@@ -1,6 +1,7 @@
 """Merging landed rows into tables that keep the latest version of each key.
 
-Plain Parquet has no MERGE, so each micro-batch rewrites only the partitions it touches
+Plain Parquet has no MERGE. For legs, whose corrections replace earlier versions, each micro-batch
+rewrites only the partitions it touches
 (copy-on-write): the batch is reduced to the latest row per key, unioned with the current rows of
 those partitions, reduced again with ``max_by`` on the version column (a hash aggregation with
 partial aggregation, not a window over a hot key), checkpointed, and written back with dynamic
@@ -54,26 +55,52 @@ def flights_upsert_latest(spark: SparkSession, landing_dir: str, target_dir: str
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep ``target_dir`` at the latest version (greatest LOAD_TS) of each cleaned leg.
 
-    The table is partitioned by flight month, so a batch rewrites only the months it carries.
+    The table is partitioned by flight day (part of the leg key), so a batch rewrites only the days
+    it carries: mostly the last few, plus the days of late corrections.
     """
     legs = cleaning.ingest_flights(landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
-    legs = legs.withColumn("fl_month", F.date_format("FL_DATE", "yyyy-MM"))
+    legs = legs.withColumn("fl_day", F.date_format("FL_DATE", "yyyy-MM-dd"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, target_dir, FLIGHT_KEY, "LOAD_TS", "fl_month")
+        merge_batch(spark, batch, target_dir, FLIGHT_KEY, "LOAD_TS", "fl_day")
 
     query = run(legs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
-    return spark.read.parquet(target_dir).drop("fl_month") if available_now else query
+    return spark.read.parquet(target_dir).drop("fl_day") if available_now else query
+
+
+def insert_absent(spark: SparkSession, batch: DataFrame, target_dir: str, key: str, partition_col: str) -> None:
+    """Append the batch rows whose key the target does not hold yet (one row per new key).
+
+    For tables whose rows with equal keys are copies, the first landed copy is already the final
+    version, so merging is an anti join on the key column alone (pruned to the partitions the
+    batch touches) followed by an append; existing files are never rewritten. Re-running a batch
+    appends nothing.
+    """
+    incoming = batch.dropDuplicates([key])
+    try:
+        current = spark.read.parquet(target_dir)
+    except AnalysisException:
+        current = None
+    if current is not None:
+        touched = incoming.select(partition_col).distinct()
+        known = current.join(touched, partition_col, "left_semi").select(key)
+        incoming = incoming.join(known, key, "left_anti")
+    config.ensure_checkpoint_dir(spark)
+    incoming.checkpoint(eager=True).write.mode("append").partitionBy(partition_col).parquet(target_dir)
 
 
 def tickets_upsert(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                    buckets: int = 64, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep ``target_dir`` at one row per ITIN_ID (greatest LOAD_TS), in ``buckets`` hash partitions."""
+    """Keep ``target_dir`` at one row per ITIN_ID, in ``buckets`` hash partitions of the key.
+
+    Rows with equal ITIN_ID are copies of one itinerary, so each key's first landed row is final
+    and the merge only inserts keys not yet present (see :func:`insert_absent`).
+    """
     tix = cleaning.ingest_tickets(landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
     tix = tix.withColumn("itin_bucket", F.pmod(F.xxhash64("ITIN_ID"), F.lit(buckets)).cast("int"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, target_dir, ["ITIN_ID"], "LOAD_TS", "itin_bucket")
+        insert_absent(spark, batch, target_dir, "ITIN_ID", "itin_bucket")
 
     query = run(tix.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
     return spark.read.parquet(target_dir).drop("itin_bucket") if available_now else query

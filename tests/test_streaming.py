@@ -71,7 +71,19 @@ def test_upsert_keeps_latest_and_rerun_changes_nothing(spark, tmp_path, sf001):
     assert _rows(got.select(*key, "LOAD_TS"), key + ["LOAD_TS"]) == _rows(newest, key + ["LOAD_TS"])
     # Merging a landed batch again leaves the table as it was.
     before = _rows(got, got.columns)
-    batch = legs.withColumn("fl_month", F.date_format("FL_DATE", "yyyy-MM"))
-    upsert.merge_batch(spark, batch, target, key, "LOAD_TS", "fl_month")
-    after = spark.read.parquet(target).drop("fl_month")
+    batch = legs.withColumn("fl_day", F.date_format("FL_DATE", "yyyy-MM-dd"))
+    upsert.merge_batch(spark, batch, target, key, "LOAD_TS", "fl_day")
+    after = spark.read.parquet(target).drop("fl_day")
     assert _rows(after, got.columns) == before
+
+
+def test_ticket_upsert_one_row_per_itinerary_and_rerun(spark, tmp_path, sf001):
+    landing = _land(spark, sf001, "tickets", str(tmp_path / "landing"), files=4)
+    target = str(tmp_path / "itins")
+    got = upsert.tickets_upsert(spark, landing, target, str(tmp_path / "ck"), max_files_per_trigger=1)
+    expected = cleaning.ingest_tickets(tables.read_table(spark, sf001, "tickets")).distinct()
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    batch = cleaning.ingest_tickets(tables.read_table(spark, sf001, "tickets")).withColumn(
+        "itin_bucket", F.pmod(F.xxhash64("ITIN_ID"), F.lit(64)).cast("int"))
+    upsert.insert_absent(spark, batch, target, "ITIN_ID", "itin_bucket")
+    assert spark.read.parquet(target).count() == expected.count()
