@@ -1,8 +1,10 @@
 """Learned models over cleaned legs, trained with Spark ML.
 
-Training rows are pre-aggregated: legs sharing every feature value (and label) collapse into one
-weighted row, so the optimiser's passes scale with the number of distinct feature combinations,
-not with the number of legs. The fitted coefficients are the only thing that reaches the driver.
+The cancellation model's training rows are pre-aggregated: legs sharing every feature value (and
+label) collapse into one weighted row, so the optimiser's passes scale with the number of distinct
+feature combinations, not with the number of legs. Training tables are checkpointed once so that
+the optimiser's passes read them from storage. The fitted coefficients are the only thing that
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import config
 from .filters import flown
 
 RISK_FEATURES = ["op_carrier", "fl_month", "origin", "dest"]
@@ -49,6 +52,9 @@ def cancellation_risk_scores(flights: DataFrame, reg_param: float = 1e-4) -> Dat
     prediction matches the observed cancellation share on the training legs.
     """
     grouped = _risk_frame(flights).groupBy(*RISK_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    # One row per feature combination and label: small, and read by every optimiser pass.
+    config.ensure_checkpoint_dir(flights.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=reg_param, maxIter=200)
     model = Pipeline(stages=[*_encoder(RISK_FEATURES), lr]).fit(grouped)
@@ -87,7 +93,10 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
     ``reg_params`` by RMSE on a validation part of the training legs, so weak features shrink
     toward the mean delay instead of overfitting; the 'test' legs measure held-out error.
     """
-    data = delay_features(engineered)
+    # Training reads the features many times (tuning fits several models); checkpointing the narrow
+    # feature table once avoids re-parsing the landed text on every pass.
+    config.ensure_checkpoint_dir(engineered.sparkSession)
+    data = delay_features(engineered).checkpoint(eager=True)
     lin = LinearRegression(featuresCol="features", labelCol="arr_delay", elasticNetParam=0.0, maxIter=100)
     pipe = Pipeline(stages=[*_encoder(DELAY_CATEGORICAL, ["distance", "distance_missing"]), lin])
     grid = ParamGridBuilder().addGrid(lin.regParam, list(reg_params)).build()

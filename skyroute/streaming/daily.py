@@ -2,11 +2,15 @@
 
 A leg counts for its flight day when it lands (LOAD_TS) before midnight of the flight day plus
 eight days; later rows are counted per day in a side table of late rows. The landing clock is
-the greatest LOAD_TS seen. Each micro-batch writes its counts partitioned by flight day into a
-folder keyed by its batch id (replays overwrite the same folder), then emits the days the clock
-has closed, reading only those days' partitions, into the daily table. The rule depends only on
-each row's own dates, so the result does not depend on batch boundaries; when the input is
-exhausted (``available_now``) the remaining open days are emitted as well.
+the greatest LOAD_TS seen so far.
+
+Each micro-batch writes its counts, partitioned by flight day, into a folder keyed by its batch
+id (a replayed batch overwrites the same folder, so nothing is counted twice), records its clock,
+and then emits into the daily table only the days that can have changed: days the clock has just
+closed, and closed days this batch added rows to. Those days are read back with a range filter on
+the flight-day partition column, so a batch reads only the partitions of the days it emits. The
+rule depends only on each row's own dates, so the result does not depend on batch boundaries;
+when the input is exhausted (``available_now``) the remaining open days are emitted as well.
 """
 
 from __future__ import annotations
@@ -21,22 +25,33 @@ from ..operators import cleaning, features
 from ..sources import sinks
 from .common import landing_stream, run
 
-CLOSE_AFTER = "INTERVAL 192 HOURS"
+CLOSE_AFTER = dt.timedelta(hours=192)
 
 
-def _emit(spark: SparkSession, work_dir: str, table_dir: str, close_before: dt.datetime | None) -> None:
-    """(Re)write the daily table for every day closed by ``close_before`` (all days when None)."""
+def _emit(spark: SparkSession, work_dir: str, table_dir: str, first_day: dt.date | None,
+          last_day: dt.date | None) -> None:
+    """(Re)write the daily table's partitions for flight days in [first_day, last_day]."""
     try:
         counts = spark.read.parquet(f"{work_dir}/counts")
     except AnalysisException:
         return
-    if close_before is not None:
-        counts = counts.where(F.col("fl_date").cast("timestamp_ntz") + F.expr(CLOSE_AFTER) <= F.lit(close_before))
+    if first_day is not None:
+        counts = counts.where(F.col("fl_date") >= F.lit(first_day))
+    if last_day is not None:
+        counts = counts.where(F.col("fl_date") <= F.lit(last_day))
     daily = counts.groupBy("fl_date", "round_trip_id").agg(F.sum("legs").alias("legs"))
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fl_date").parquet(table_dir))
 
 
+def _clock_before(spark: SparkSession, work_dir: str, batch_id: int) -> dt.datetime | None:
+    try:
+        clocks = spark.read.parquet(f"{work_dir}/clock")
+    except AnalysisException:
+        return None
+    return clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).collect()[0][0]
+
+
 def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir: str, late_dir: str,
                             checkpoint_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True):
@@ -45,7 +60,7 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
     ).where(F.col("CANCELLED") == 0)
     legs = legs.select(
         F.to_date("FL_DATE").alias("fl_date"), "round_trip_id", "LOAD_TS",
-        (F.col("LOAD_TS") < F.col("FL_DATE") + F.expr(CLOSE_AFTER)).alias("on_time_landing"),
+        (F.col("LOAD_TS") < F.col("FL_DATE") + F.expr("INTERVAL 192 HOURS")).alias("on_time_landing"),
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -53,20 +68,29 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
         counted = batch.where("on_time_landing").groupBy("fl_date", "round_trip_id").agg(
             F.count(F.lit(1)).alias("legs"))
         late = batch.where(~F.col("on_time_landing")).groupBy("fl_date").agg(F.count(F.lit(1)).alias("late_rows"))
-        clock = batch.agg(F.max("LOAD_TS").alias("clock"))
-        sinks.write_parquet(counted, f"{work_dir}/counts/batch_id={batch_id}")
+        summary = batch.agg(F.max("LOAD_TS").alias("clock"),
+                            F.min(F.when(F.col("on_time_landing"), F.col("fl_date"))).alias("first_day"))
+        counted.write.mode("overwrite").partitionBy("fl_date").parquet(f"{work_dir}/counts/batch_id={batch_id}")
         sinks.write_parquet(late, f"{late_dir}/batch_id={batch_id}")
-        sinks.write_parquet(clock, f"{work_dir}/clock/batch_id={batch_id}")
+        sinks.write_parquet(summary, f"{work_dir}/clock/batch_id={batch_id}")
         batch.unpersist()
-        now = spark.read.parquet(f"{work_dir}/clock").agg(F.max("clock")).collect()[0][0]
-        if now is not None:
-            _emit(spark, work_dir, table_dir, now)
+        prev = _clock_before(spark, work_dir, batch_id)
+        row = spark.read.parquet(f"{work_dir}/clock/batch_id={batch_id}").collect()[0]
+        clocks = [c for c in (prev, row["clock"]) if c is not None]
+        if not clocks:
+            return
+        # Day d is closed once the clock reaches d + 192 hours.
+        last_closed = (max(clocks) - CLOSE_AFTER).date()
+        starts = [d for d in ((prev - CLOSE_AFTER).date() if prev is not None else None, row["first_day"])
+                  if d is not None]
+        if starts and min(starts) <= last_closed:
+            _emit(spark, work_dir, table_dir, min(starts), last_closed)
 
     writer = legs.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     query = run(writer, available_now)
     if not available_now:
         return query
-    _emit(spark, work_dir, table_dir, None)
+    _emit(spark, work_dir, table_dir, None, None)
     return spark.read.parquet(table_dir).select("fl_date", "round_trip_id", "legs")
 
 

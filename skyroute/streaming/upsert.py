@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE. For legs, whose corrections replace earlier versions, each micro-batch
 rewrites only the partitions it touches
 (copy-on-write): the batch is reduced to the latest row per key, unioned with the current rows of
-those partitions, reduced again with ``max_by`` on the version column (a hash aggregation with
+those partitions, reduced again to the greatest (version, row) per key (a hash aggregation with
 partial aggregation, not a window over a hot key), checkpointed, and written back with dynamic
 partition overwrite. Reducing is idempotent, so a replayed batch changes nothing, and keeping the
 greatest version makes the result independent of batch boundaries and order.
@@ -21,11 +21,15 @@ from .common import landing_stream, run
 
 
 def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``version_col`` (ties: any one of them)."""
-    others = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in others])
-    reduced = df.groupBy(*key).agg(F.max_by(packed, F.col(version_col)).alias("_row"))
-    return reduced.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    """One row per key: the row with the greatest ``version_col``.
+
+    Rows are compared as (version, other columns...), so among differing rows with the same
+    greatest version the choice is still fixed, and the result never depends on batch order.
+    """
+    others = [c for c in df.columns if c not in key and c != version_col]
+    packed = F.struct(F.col(version_col).alias(version_col), *[F.col(c) for c in others])
+    reduced = df.groupBy(*key).agg(F.max(packed).alias("_row"))
+    return reduced.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [version_col, *others]]).select(*df.columns)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, key: list[str], version_col: str,
