@@ -32,6 +32,27 @@ def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame
     return reduced.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [version_col, *others]]).select(*df.columns)
 
 
+# Target rows per written file; each partition value is spread over enough hash buckets of the key
+# to keep files near this size.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_sized(df: DataFrame, path: str, partition_col: str, key: list[str], mode: str) -> None:
+    """Write a materialised ``df`` partitioned by ``partition_col`` with files of a bounded size.
+
+    Rows are hash-partitioned by (partition value, bucket of the key), with as many buckets per
+    partition value as ROWS_PER_FILE requires, so each partition value gets a few large files
+    instead of one small file from every task, and a large one still spreads over several tasks.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("parts")).collect()[0]
+    spread = max(1, -(-stats["n"] // (max(stats["parts"], 1) * ROWS_PER_FILE)))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(spread))
+    writer = df.repartition(F.col(partition_col), bucket).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, key: list[str], version_col: str,
                 partition_col: str) -> None:
     """Merge one batch (already carrying ``partition_col``) into the partitioned target table."""
@@ -47,9 +68,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, key: lis
         current = current.join(touched, partition_col, "left_semi").select(*incoming.columns)
         merged = latest_per_key(incoming.unionByName(current), key, version_col)
     config.ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target_dir))
+    write_sized(merged.checkpoint(eager=True), target_dir, partition_col, key, "overwrite")
 
 
 FLIGHT_KEY = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN"]
@@ -90,7 +109,7 @@ def insert_absent(spark: SparkSession, batch: DataFrame, target_dir: str, key: s
         known = current.join(touched, partition_col, "left_semi").select(key)
         incoming = incoming.join(known, key, "left_anti")
     config.ensure_checkpoint_dir(spark)
-    incoming.checkpoint(eager=True).write.mode("append").partitionBy(partition_col).parquet(target_dir)
+    write_sized(incoming.checkpoint(eager=True), target_dir, partition_col, [key], "append")
 
 
 def tickets_upsert(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
