@@ -40,7 +40,8 @@ def _emit(spark: SparkSession, work_dir: str, table_dir: str, first_day: dt.date
     if last_day is not None:
         counts = counts.where(F.col("fl_date") <= F.lit(last_day))
     daily = counts.groupBy("fl_date", "round_trip_id").agg(F.sum("legs").alias("legs"))
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A day holds at most one row per route, so one task (and one file) per day is enough.
+    (daily.repartition("fl_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fl_date").parquet(table_dir))
 
 
@@ -70,7 +71,8 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
         late = batch.where(~F.col("on_time_landing")).groupBy("fl_date").agg(F.count(F.lit(1)).alias("late_rows"))
         summary = batch.agg(F.max("LOAD_TS").alias("clock"),
                             F.min(F.when(F.col("on_time_landing"), F.col("fl_date"))).alias("first_day"))
-        counted.write.mode("overwrite").partitionBy("fl_date").parquet(f"{work_dir}/counts/batch_id={batch_id}")
+        (counted.repartition("fl_date").write.mode("overwrite").partitionBy("fl_date")
+         .parquet(f"{work_dir}/counts/batch_id={batch_id}"))
         sinks.write_parquet(late, f"{late_dir}/batch_id={batch_id}")
         sinks.write_parquet(summary, f"{work_dir}/clock/batch_id={batch_id}")
         batch.unpersist()
