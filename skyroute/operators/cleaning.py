@@ -18,7 +18,6 @@ from ..functions.parse import (
     NUMBER_STEPS,
     apply_steps,
     null_tokens,
-    to_code,
     to_double,
     to_timestamp_iso,
     to_whole,
@@ -67,11 +66,6 @@ def in_quarter(ts: Column, year: int, quarter: int) -> Column:
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
 
 
-def _with(df: DataFrame, replacements: dict[str, Column]) -> DataFrame:
-    """Replace present columns in place, keeping column order."""
-    return df.select([replacements[c].alias(c) if c in replacements else df[c] for c in df.columns])
-
-
 def _whole_steps():
     return (*NUMBER_STEPS, lambda x: F.when((x % 1 == 0) & (F.abs(x) < 9.2e18), x.cast("long")))
 

@@ -2,7 +2,6 @@
 
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from skyroute.operators import cleaning, features, routes
