@@ -177,3 +177,19 @@ def test_arrival_delay_model_held_out_error(spark, odd):
     rmse_mean = math.sqrt(sum((r.arr_delay - train_mean) ** 2 for r in test) / len(test))
     # The features explain little of these delays; the tuned ridge must not do worse than the mean.
     assert rmse_model <= 1.01 * rmse_mean
+
+
+def test_landing_latency_against_brute_force(spark, odd):
+    legs = jobs._flights(spark, odd).select("OP_CARRIER", "FL_DATE", "LOAD_TS").collect()
+    hours = defaultdict(list)
+    for r in legs:
+        hours[r.OP_CARRIER].append((r.LOAD_TS - r.FL_DATE).total_seconds() / 3600)
+    got = {r.op_carrier: r for r in jobs.landing_latency(spark, odd).collect()}
+    assert set(got) == set(hours)
+    for k, hs in hours.items():
+        hs.sort()
+        n = len(hs)
+        assert got[k].legs == n
+        assert got[k].late_share == pytest.approx(sum(h >= 192 for h in hs) / n)
+        rank = sum(h <= got[k].p50_hours + 1e-9 for h in hs)
+        assert abs(rank - math.ceil(0.5 * n)) <= max(1, 0.01 * n) + hs.count(got[k].p50_hours)
