@@ -1,25 +1,38 @@
-"""Where jobs keep checkpoints and written tables.
+"""Where jobs keep checkpoints, intermediate tables and results.
 
-Both locations come from the session so that a cluster points them at shared storage:
+All locations come from the session, so that a cluster points them at shared storage:
 
-* checkpoints: ``spark.checkpoint.dir`` (or the context's checkpoint folder), else
-  ``<spark.sql.warehouse.dir>/_checkpoints``;
-* written tables: ``spark.skyroute.outputDir``, else ``<checkpoint folder>/output``.
+* checkpoints and intermediate tables: ``spark.checkpoint.dir``, or the context's checkpoint folder;
+* written results: ``spark.skyroute.outputDir``, else ``<checkpoint folder>/output``.
+
+A session on one machine that names no checkpoint folder gets a temporary one. On a cluster that
+would hide files from the other machines, so there the setting is required.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.skyroute.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-    return d.rstrip("/")
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                f"jobs on {context.master} keep checkpoints and intermediate tables there"
+            )
+        named = tempfile.mkdtemp(prefix="skyroute-")
+        context.setCheckpointDir(named)
+    return named.rstrip("/")
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -32,3 +45,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the session's checkpoint folder with the context so ``checkpoint()`` can use it."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name for one intermediate table, never used before."""
+    return f"{checkpoint_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+
+
+def save_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to shared storage and read it back.
+
+    Later steps start from the files, so a lost executor costs only the work since then.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
