@@ -31,7 +31,7 @@ from .text import ODD, Powers, blocks, column_bytes, prefix_hashes, span_hashes
 REPEAT = 50
 GRAM = 20
 #: Bytes of text whose stretches one group table announces, and strings that are sorted at a time.
-BUCKET_BYTES = 128 << 20
+BUCKET_BYTES = 32 << 20
 SORTED = 1 << 19
 
 
@@ -40,16 +40,20 @@ def spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def gram_hashes(prefix: np.ndarray, powers: Powers) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes that start at each byte."""
+    hashes = (prefix[GRAM:] - prefix[:-GRAM]) * powers.down[: len(prefix) - GRAM]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= ODD
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.ndarray, ...]:
     """(group, row, start in the row, number of strings) of the stretches of each row."""
     strings = np.maximum(0, np.diff(offsets) - REPEAT + 1)
     if not strings.any():
         return np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)
-    prefix = prefix_hashes(data, powers)
-    least = (prefix[GRAM:] - prefix[:-GRAM]) * powers.down[: len(data) - GRAM + 1]
-    least ^= least >> np.uint64(32)
-    least *= ODD
-    least ^= least >> np.uint64(29)
+    least = gram_hashes(prefix_hashes(data, powers), powers)
     width, full = 1, REPEAT - GRAM + 1
     while width < full:
         step = min(width, full - width)
@@ -67,9 +71,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np
 class Suffixes:
     """Byte ranges of one text, compared by their hashes."""
 
-    def __init__(self, text: np.ndarray, start: np.ndarray, length: np.ndarray, powers: Powers) -> None:
+    def __init__(self, text: np.ndarray, start: np.ndarray, length: np.ndarray, powers: Powers, prefix: np.ndarray | None = None) -> None:
         self.text, self.start, self.length, self.powers = text, start, length, powers
-        self.prefix = prefix_hashes(text, powers)
+        self.prefix = prefix_hashes(text, powers) if prefix is None else prefix
 
     def agree(self, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Whether the first ``n`` bytes of the ranges ``a`` and ``b`` have equal hashes."""
@@ -193,10 +197,10 @@ def announce(buckets: int) -> Callable:
             group, row, start, _ = batch_stretches(batch, powers)
             bucket = (group % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            used, edges = np.unique(bucket[order], return_index=True)
             rows = [
                 {"bucket": n, "groups": (group[at] >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes(), "keys": keys[row[at]].tobytes(), "starts": start[at].astype("<u4").tobytes()}
-                for n, at in ((n, order[edges[n] : edges[n + 1]]) for n in range(buckets)) if len(at)
+                for n, at in zip(used.tolist(), np.split(order, edges[1:]))
             ]
             yield pa.RecordBatch.from_pylist(rows, ANNOUNCED)
 
@@ -280,14 +284,21 @@ def resolve(table: pa.Table) -> pa.Table:
         length = count[rows] + REPEAT - 1
         text = cut(data, at[rows], length)
         begin = np.cumsum(length) - length
-        same = Suffixes(text, begin, length, powers.to(len(text) + 1)).classes(number)
+        whole_texts = Suffixes(text, begin, length, powers.to(len(text) + 1))
+        same = whole_texts.classes(number)
         whole = smallest(same, keys[rows]) < keys[rows]
         found.append((keys[rows][whole], start[rows][whole], count[rows][whole]))
         rest = np.flatnonzero(~whole)
         rest = rest[np.isin(number[rest], np.flatnonzero(np.bincount(number[rest]) > 1))]
         string = np.repeat(rest, count[rows][rest])
         offset = spread(count[rows][rest])
-        equal = Suffixes(text, begin[string] + offset, np.full(len(string), REPEAT), powers).classes(number[string])
+        # Equal strings have the part that makes their group at the same place.
+        part_at = np.flatnonzero(gram_hashes(whole_texts.prefix, powers) == np.repeat(group[rows], length)[: len(text) - GRAM + 1])
+        place = part_at[np.searchsorted(part_at, begin[string] + offset)] - begin[string] - offset
+        by = np.argsort(number[string] * REPEAT + place, kind="stable")
+        equal = np.zeros(len(string), np.int64)
+        alike = Suffixes(text, (begin[string] + offset)[by], np.full(len(string), REPEAT), powers, whole_texts.prefix)
+        equal[by] = alike.classes((number[string] * REPEAT + place)[by])
         own = keys[rows][string]
         hit = np.flatnonzero(smallest(equal, own) < own)
         string, offset = string[hit], offset[hit]
@@ -308,6 +319,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
     each gets the same result.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.where("id is not null")  # said here, both joins below share one exchange of the texts
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).collect()[0]["n"]
     buckets = max(8, -(-size // BUCKET_BYTES))
     sql = lambda schema: ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'int' if f.type == pa.int32() else 'long'}" for f in schema)
