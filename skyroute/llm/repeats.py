@@ -30,9 +30,12 @@ from .text import ODD, Powers, blocks, column_bytes, prefix_hashes, span_hashes
 
 REPEAT = 50
 GRAM = 20
-#: Bytes of text whose stretches one group table announces, and strings that are sorted at a time.
-BUCKET_BYTES = 32 << 20
+#: Bytes of text whose stretches are announced and sent to one bucket, and strings sorted at a time.
+ANNOUNCED_BYTES = 64 << 20
+SENT_BYTES = 8 << 20
 SORTED = 1 << 19
+#: Bytes of a group's hash that are announced; groups that only look alike part again at step 3.
+HASH_BYTES = 5
 
 
 def spread(counts: np.ndarray) -> np.ndarray:
@@ -124,25 +127,37 @@ class Suffixes:
 
     def classes(self, group: np.ndarray) -> np.ndarray:
         """A number for each range, the same for those of one group with the same bytes."""
-        order = self.sort(group)
+        hashes = span_hashes(self.prefix, self.start, self.start + self.length, self.powers)
+        _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        rows = np.flatnonzero(count[number] > 1)  # the others have no equal
+        out = np.arange(len(hashes))
+        if len(rows):
+            part = Suffixes(self.text, self.start[rows], self.length[rows], self.powers, self.prefix)
+            order = part.sort(group[rows])
+            same = part.follows_equal(order, group[rows])
+            first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+            out[rows[order]] = rows[order[first]]
+        return out
+
+    def follows_equal(self, order: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Whether each range in ``order`` has the same group and bytes as the one before it."""
         a, b = order[:-1], order[1:]
-        same = (group[a] == group[b]) & (self.length[a] == self.length[b])
-        at = np.flatnonzero(same)
+        at = np.flatnonzero((group[a] == group[b]) & (self.length[a] == self.length[b]))
         at = at[self.agree(a[at], b[at], self.length[a[at]])]
-        n = self.length[a[at]]
-        inside = spread(n)
-        wrong = self.text[np.repeat(self.start[a[at]], n) + inside] != self.text[np.repeat(self.start[b[at]], n) + inside]
-        same[:] = False
-        same[at] = True
-        same[at[np.unique(np.repeat(np.arange(len(at)), n)[wrong])]] = False
-        out = np.zeros(len(order), np.int64)
-        out[order] = np.cumsum(np.concatenate((np.zeros(min(1, len(order)), bool), ~same)))
-        return out
+        same = np.zeros(len(order), bool)
+        same[at + 1] = True
+        total = np.cumsum(self.length[a[at]])
+        for pick in np.split(at, np.searchsorted(total, np.arange(SORTED, total[-1], SORTED))) if len(at) else ():
+            n = self.length[a[pick]]
+            inside = spread(n)
+            wrong = self.text[np.repeat(self.start[a[pick]], n) + inside] != self.text[np.repeat(self.start[b[pick]], n) + inside]
+            same[pick[np.repeat(np.arange(len(pick)), n)[wrong]] + 1] = False
+        return same
 
 
 def smallest(classes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The smallest of ``keys`` within the class of each row."""
-    least = np.full(int(classes.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+    """The smallest of ``keys`` within the class of each row; a class is named by one of its rows."""
+    least = np.full(len(classes), np.iinfo(np.int64).max)
     np.minimum.at(least, classes, keys)
     return least[classes]
 
@@ -199,7 +214,7 @@ def announce(buckets: int) -> Callable:
             order = np.argsort(bucket, kind="stable")
             used, edges = np.unique(bucket[order], return_index=True)
             rows = [
-                {"bucket": n, "groups": (group[at] >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :6].tobytes(), "keys": keys[row[at]].tobytes(), "starts": start[at].astype("<u4").tobytes()}
+                {"bucket": n, "groups": (group[at] >> np.uint64(16)).astype("<u8").view("u1").reshape(-1, 8)[:, :HASH_BYTES].tobytes(), "keys": keys[row[at]].tobytes(), "starts": start[at].astype("<u4").tobytes()}
                 for n, at in zip(used.tolist(), np.split(order, edges[1:]))
             ]
             yield pa.RecordBatch.from_pylist(rows, ANNOUNCED)
@@ -213,9 +228,9 @@ def unpack(table: pa.Table, column: str, kind: str) -> np.ndarray:
 
 def company(table: pa.Table) -> pa.Table:
     """The stretches of one bucket whose group has several documents, by document."""
-    short = unpack(table, "groups", "u1").reshape(-1, 6)
+    short = unpack(table, "groups", "u1").reshape(-1, HASH_BYTES)
     group = np.zeros((len(short), 8), np.uint8)
-    group[:, :6] = short
+    group[:, :HASH_BYTES] = short
     group, keys, starts = group.view("<u8").reshape(-1), unpack(table, "keys", "<i8"), unpack(table, "starts", "<u4")
     order = np.argsort(group, kind="stable")
     group, ids = group[order], keys[order]
@@ -262,7 +277,7 @@ def send(buckets: int) -> Callable:
                     pick = np.flatnonzero(bucket == n)
                     rows.append({
                         "bucket": n, "groups": group[part][pick].tobytes(), "keys": own[pick].tobytes(), "starts": start[part][pick].astype("<u4").tobytes(),
-                        "counts": count[part][pick].astype("<u4").tobytes(), "text": cut(text, at[pick], length[pick]).tobytes(),
+                        "counts": count[part][pick].astype("<u4").tobytes(), "text": pa.compress(cut(text, at[pick], length[pick]).tobytes(), "zstd", asbytes=True),
                     })
             yield pa.RecordBatch.from_pylist(rows, SENT)
 
@@ -274,7 +289,9 @@ def resolve(table: pa.Table) -> pa.Table:
     keys, start, count = unpack(table, "keys", "<i8"), unpack(table, "starts", "<u4").astype(np.int64), unpack(table, "counts", "<u4").astype(np.int64)
     if table.column("bucket")[0].as_py() < 0:
         return pa.Table.from_pylist([dict(zip(COVERED.names, r)) for r in per_document(keys, start, count)], COVERED)
-    group, data, powers = unpack(table, "groups", "<u8"), unpack(table, "text", "u1"), Powers()
+    group, powers = unpack(table, "groups", "<u8"), Powers()
+    sizes = [int((np.frombuffer(c, "<u4").astype(np.int64) + REPEAT - 1).sum()) for c in table.column("counts").to_pylist()]
+    data = np.frombuffer(b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("text").to_pylist(), sizes)), "u1")
     at = np.cumsum(count + REPEAT - 1) - (count + REPEAT - 1)
     order = np.argsort(group, kind="stable")
     found = []
@@ -321,11 +338,11 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where("id is not null")  # said here, both joins below share one exchange of the texts
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).collect()[0]["n"]
-    buckets = max(8, -(-size // BUCKET_BYTES))
+    announced_to, sent_to = (max(8, -(-size // n)) for n in (ANNOUNCED_BYTES, SENT_BYTES))
     sql = lambda schema: ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'int' if f.type == pa.int32() else 'long'}" for f in schema)
-    announced = texts.mapInArrow(announce(buckets), sql(ANNOUNCED))
+    announced = texts.mapInArrow(announce(announced_to), sql(ANNOUNCED))
     shared = announced.groupBy("bucket").applyInArrow(company, sql(SHARED)).groupBy("id").agg(F.collect_list("starts").alias("starts"))
-    sent = texts.join(shared, "id").select("id", "text", "starts").mapInArrow(send(buckets), sql(SENT))
+    sent = texts.join(shared, "id").select("id", "text", "starts").mapInArrow(send(sent_to), sql(SENT))
     covered = sent.groupBy("bucket").applyInArrow(resolve, sql(COVERED))
     covered = covered.groupBy("id").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
 
