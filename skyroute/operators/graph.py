@@ -10,6 +10,8 @@ rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(legs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(legs: DataFrame) -> DataFrame:
     """(code, component, component_size): component is the smallest code reachable ignoring direction.
 
     Minimum-label propagation: each round a node takes the smallest label among itself and its
@@ -47,7 +49,7 @@ def connected_components(legs: DataFrame, max_rounds: int = 1000) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     links = _checkpoint(links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _checkpoint(nodes.select("code", F.col("code").alias("component")))
-    for _ in range(max_rounds):
+    while True:
         offers = links.join(labels.withColumnRenamed("code", "src"), "src").select(
             F.col("dst").alias("code"), "component")
         updated = labels.unionByName(offers).groupBy("code").agg(F.min("component").alias("component"))
@@ -68,7 +70,7 @@ def busiest_origin(legs: DataFrame) -> str | None:
     return top[0]["src"] if top else None
 
 
-def min_hops(legs: DataFrame, hub: str | None = None, max_rounds: int = 1000) -> DataFrame:
+def min_hops(legs: DataFrame, hub: str | None = None) -> DataFrame:
     """(code, hops): fewest directed flown legs from ``hub`` (default: the busiest origin).
 
     Breadth-first search: each round joins the frontier to the edges and keeps nodes not yet
@@ -81,7 +83,7 @@ def min_hops(legs: DataFrame, hub: str | None = None, max_rounds: int = 1000) ->
     links = _checkpoint(weighted_edges(legs).select("src", "dst"))
     reached = spark.createDataFrame([(hub, 0)], "code string, hops int")
     frontier = reached
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         nxt = (links.join(frontier.select(F.col("code").alias("src")), "src")
                .select(F.col("dst").alias("code")).distinct()
                .join(reached, "code", "left_anti")
@@ -104,8 +106,7 @@ def graph_partitions(edges: DataFrame) -> int:
     return max(1, -(-edges.count() // EDGES_PER_PARTITION))
 
 
-def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 1000,
-             check_every: int = 10) -> DataFrame:
+def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_every: int = 10) -> DataFrame:
     """(code, rank): PageRank over leg-weighted edges; dangling nodes spread their rank evenly.
 
     With a uniform teleport and uniform redistribution of dangling mass, the ranks are the
@@ -117,9 +118,9 @@ def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_roun
     number of partitions (sized from the edge count), and both are checkpointed that way. Each
     round joins the state to the edges without moving the edges and shuffles once, summing
     contributions by destination into the same partitioning, ready for the next round. Every
-    ``check_every`` rounds the state is checkpointed and the largest relative change compared with
-    ``tol``; stopping at a change of ``tol`` leaves a relative error of about 6 x ``tol``. One
-    final sum normalises.
+    ``check_every`` rounds the state is checkpointed and compared with the one checkpointed before; the
+    iteration ends when no rank has changed by more than ``tol`` since. As every round shrinks the
+    error by ``damping``, what remains is then below ``tol``. One final sum normalises.
     """
     spark = legs.sparkSession
     edges = _checkpoint(weighted_edges(legs))
@@ -137,16 +138,17 @@ def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_roun
         .unionByName(keep_alive).repartition(n_parts, "src"))
     teleport = F.lit((1.0 - damping) / n)
     state = _checkpoint(nodes.select(F.col("code").alias("src"), teleport.alias("x")).repartition(n_parts, "src"))
-    for i in range(1, max_rounds + 1):
+    checked = state
+    for i in count(1):
         new = (trans.join(state, "src")
                .repartition(n_parts, "dst")
                .groupBy(F.col("dst").alias("src"))
                .agg((teleport + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")))
         if i % check_every == 0:
             new = _checkpoint(new)
-            delta = (new.join(state.withColumnRenamed("x", "_old"), "src")
+            delta = (new.join(checked.withColumnRenamed("x", "_old"), "src")
                      .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).collect()[0][0])
-            state = new
+            state = checked = new
             if delta is None or delta < tol:
                 break
         else:
