@@ -17,23 +17,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import cleaning, features
-from ..sources import sinks
+from ..sources import sinks, tables
 from .common import landing_stream, run
 
+COUNTS = StructType().add("fl_date", "date").add("round_trip_id", "string").add("legs", "long")
+CLOCK = StructType().add("clock", "timestamp_ntz").add("first_day", "date").add("batch_id", "long")
+
 CLOSE_AFTER = dt.timedelta(hours=192)
 
 
 def _emit(spark: SparkSession, work_dir: str, table_dir: str, first_day: dt.date | None,
           last_day: dt.date | None) -> None:
     """(Re)write the daily table's partitions for flight days in [first_day, last_day]."""
-    try:
-        counts = spark.read.parquet(f"{work_dir}/counts")
-    except AnalysisException:
+    counts = tables.read_if_there(spark, f"{work_dir}/counts", COUNTS)
+    if counts is None:
         return
     if first_day is not None:
         counts = counts.where(F.col("fl_date") >= F.lit(first_day))
@@ -46,9 +48,8 @@ def _emit(spark: SparkSession, work_dir: str, table_dir: str, first_day: dt.date
 
 
 def _clock_before(spark: SparkSession, work_dir: str, batch_id: int) -> dt.datetime | None:
-    try:
-        clocks = spark.read.parquet(f"{work_dir}/clock")
-    except AnalysisException:
+    clocks = tables.read_if_there(spark, f"{work_dir}/clock", CLOCK)
+    if clocks is None:
         return None
     return clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).collect()[0][0]
 
@@ -61,7 +62,7 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
     ).where(F.col("CANCELLED") == 0)
     legs = legs.select(
         F.to_date("FL_DATE").alias("fl_date"), "round_trip_id", "LOAD_TS",
-        (F.col("LOAD_TS") < F.col("FL_DATE") + F.expr("INTERVAL 192 HOURS")).alias("on_time_landing"),
+        (F.col("LOAD_TS") < F.to_date("FL_DATE").cast("timestamp_ntz") + F.expr("INTERVAL 192 HOURS")).alias("on_time_landing"),
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +94,7 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
     if not available_now:
         return query
     _emit(spark, work_dir, table_dir, None, None)
-    return spark.read.parquet(table_dir).select("fl_date", "round_trip_id", "legs")
+    return tables.read_or_empty(spark, table_dir, COUNTS).select("fl_date", "round_trip_id", "legs")
 
 
 def late_rows_per_day(spark: SparkSession, late_dir: str) -> DataFrame:

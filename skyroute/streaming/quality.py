@@ -1,32 +1,25 @@
 """The data-quality log maintained while flights land, against a static airport list.
 
-Each micro-batch writes its own findings (null counts per column, out-of-bounds occupancy rows)
-into a folder keyed by its batch id, overwriting that folder if the batch is replayed after a
-failure, so replays never double-count. The log is then rebuilt from the per-batch findings
-(null counts summed) plus the static airport checks, and written over the log table.
+The log is partitioned by where its rows come from. The airport checks are written once. Each
+micro-batch adds its occupancy findings as a partition of its own and replaces the null counts, which
+it gets by adding its counts to the totals saved by the batch before. So the work of a batch does not
+grow with the stream, and a replayed batch writes the same again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, quality
-from ..sources import sinks
+from ..sources import sinks, tables
 from .common import landing_stream, run
 
 
-def issue_log_from_findings(spark: SparkSession, findings_dir: str, airports: DataFrame) -> DataFrame:
-    nulls = (spark.read.parquet(f"{findings_dir}/nulls").groupBy("column")
-             .agg(F.sum("null_count").alias("count")).where(F.col("count") > 0)
-             .select("column", F.lit("nulls").alias("issue"), F.col("count").cast("long").alias("count")))
-    occupancy = spark.read.parquet(f"{findings_dir}/occupancy").select("value", "issue")
-    parts = [nulls, quality.check_duplicates(airports, ["IATA_CODE"]), quality.check_iata_format(airports),
-             occupancy]
-    log = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return log.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in quality.ISSUE_LOG_SCHEMA])
+def _log(found: DataFrame) -> DataFrame:
+    """``found`` with the columns of the issue log; those it lacks are NULL."""
+    return found.select([(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in quality.ISSUE_LOG_SCHEMA])
 
 
 def issue_log_stream(spark: SparkSession, flights_landing: str, airports_raw: DataFrame, table_dir: str,
@@ -34,14 +27,24 @@ def issue_log_stream(spark: SparkSession, flights_landing: str, airports_raw: Da
                      available_now: bool = True):
     """Keep ``table_dir`` equal to the issue log of all flights landed so far."""
     airports = cleaning.ingest_airports(airports_raw)
+    static = _log(quality.check_duplicates(airports, ["IATA_CODE"])).union(_log(quality.check_iata_format(airports)))
+    sinks.write_parquet(static, f"{table_dir}/part=airports")
     legs = cleaning.ingest_flights(landing_stream(spark, flights_landing, max_files_per_trigger=max_files_per_trigger))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(quality.null_counts(batch), f"{findings_dir}/nulls/batch_id={batch_id}")
-        occ = quality.check_occupancy_bounds(batch).withColumn("value", quality.value_text(F.col("value")))
-        sinks.write_parquet(occ, f"{findings_dir}/occupancy/batch_id={batch_id}")
-        sinks.write_parquet(issue_log_from_findings(spark, findings_dir, airports), table_dir)
+        batch.persist()
+        totals = quality.null_counts(batch)
+        before = tables.read_if_there(spark, f"{findings_dir}/nulls-{batch_id - 1}", totals.schema)
+        if before is not None:
+            totals = totals.union(before.select(*totals.columns)).groupBy("column").agg(F.sum("null_count").alias("null_count"))
+        sinks.write_parquet(totals, f"{findings_dir}/nulls-{batch_id}")
+        totals = spark.read.parquet(f"{findings_dir}/nulls-{batch_id}").where(F.col("null_count") > 0)
+        nulls = totals.select("column", F.lit("nulls").alias("issue"), F.col("null_count").alias("count"))
+        sinks.write_parquet(_log(nulls), f"{table_dir}/part=nulls")
+        occupancy = quality.check_occupancy_bounds(batch).withColumn("value", quality.value_text(F.col("value")))
+        sinks.write_parquet(_log(occupancy), f"{table_dir}/part=occupancy-{batch_id}")
+        batch.unpersist()
 
     writer = legs.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     query = run(writer, available_now)
-    return spark.read.parquet(table_dir) if available_now else query
+    return spark.read.schema(quality.ISSUE_LOG_SCHEMA).parquet(table_dir).select(*quality.ISSUE_LOG_SCHEMA.names) if available_now else query

@@ -4,19 +4,19 @@ Plain Parquet has no MERGE. For legs, whose corrections replace earlier versions
 rewrites only the partitions it touches
 (copy-on-write): the batch is reduced to the latest row per key, unioned with the current rows of
 those partitions, reduced again to the greatest (version, row) per key (a hash aggregation with
-partial aggregation, not a window over a hot key), checkpointed, and written back with dynamic
+partial aggregation, not a window over a hot key), and written back with dynamic
 partition overwrite. Reducing is idempotent, so a replayed batch changes nothing, and keeping the
 greatest version makes the result independent of batch boundaries and order.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import cleaning
+from ..sources import tables
 from .common import landing_stream, run
 
 
@@ -32,43 +32,43 @@ def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame
     return reduced.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [version_col, *others]]).select(*df.columns)
 
 
-# Target rows per written file; each partition value is spread over enough hash buckets of the key
-# to keep files near this size.
+#: Most rows in a written file.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_sized(df: DataFrame, path: str, partition_col: str, key: list[str], mode: str) -> None:
-    """Write a materialised ``df`` partitioned by ``partition_col`` with files of a bounded size.
-
-    Rows are hash-partitioned by (partition value, bucket of the key), with as many buckets per
-    partition value as ROWS_PER_FILE requires, so each partition value gets a few large files
-    instead of one small file from every task, and a large one still spreads over several tasks.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(partition_col).alias("parts")).collect()[0]
-    spread = max(1, -(-stats["n"] // (max(stats["parts"], 1) * ROWS_PER_FILE)))
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(spread))
-    writer = df.repartition(F.col(partition_col), bucket).write.mode(mode)
+def write_days(df: DataFrame, path: str, day: str, mode: str) -> None:
+    """Write ``df`` partitioned by ``day``; Spark joins small days in one task and splits large ones."""
+    writer = df.hint("rebalance", day).write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_col).parquet(path)
+    writer.partitionBy(day).parquet(path)
+
+
+def current_days(spark: SparkSession, batch: DataFrame, target_dir: str, day: str) -> DataFrame | None:
+    """The target's rows of the days in ``batch``, or None if there is no target yet.
+
+    A batch covers few days, so they go into the filter as literals and the scan opens only those
+    partitions.
+    """
+    current = tables.read_if_there(spark, target_dir, batch.schema)
+    if current is None:
+        return None
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    return current.where(F.col(day).isin(days))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, key: list[str], version_col: str,
                 partition_col: str) -> None:
     """Merge one batch (already carrying ``partition_col``) into the partitioned target table."""
-    incoming = latest_per_key(batch, key, version_col)
-    try:
-        current = spark.read.parquet(target_dir)
-    except AnalysisException:
-        current = None
-    if current is None:
-        merged = incoming
-    else:
-        touched = incoming.select(partition_col).distinct()
-        current = current.join(touched, partition_col, "left_semi").select(*incoming.columns)
-        merged = latest_per_key(incoming.unionByName(current), key, version_col)
-    config.ensure_checkpoint_dir(spark)
-    write_sized(merged.checkpoint(eager=True), target_dir, partition_col, key, "overwrite")
+    merged = latest_per_key(batch, key, version_col)
+    current = current_days(spark, batch, target_dir, partition_col)
+    if current is not None:
+        merged = latest_per_key(merged.unionByName(current), key, version_col)
+    # The target is read and replaced, so the merged rows are written elsewhere first.
+    path = config.scratch_path(spark, "merge")
+    merged.write.parquet(path)
+    write_days(spark.read.schema(merged.schema).parquet(path), target_dir, partition_col, "overwrite")
+    config.remove_scratch(spark, path)
 
 
 FLIGHT_KEY = ["FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN"]
@@ -88,42 +88,38 @@ def flights_upsert_latest(spark: SparkSession, landing_dir: str, target_dir: str
         merge_batch(spark, batch, target_dir, FLIGHT_KEY, "LOAD_TS", "fl_day")
 
     query = run(legs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
-    return spark.read.parquet(target_dir).drop("fl_day") if available_now else query
+    return tables.read_or_empty(spark, target_dir, legs.schema).drop("fl_day") if available_now else query
 
 
 def insert_absent(spark: SparkSession, batch: DataFrame, target_dir: str, key: str, partition_col: str) -> None:
     """Append the batch rows whose key the target does not hold yet (one row per new key).
 
     For tables whose rows with equal keys are copies, the first landed copy is already the final
-    version, so merging is an anti join on the key column alone (pruned to the partitions the
-    batch touches) followed by an append; existing files are never rewritten. Re-running a batch
-    appends nothing.
+    version, so existing files are never rewritten. Copies share ``partition_col``, so only the days
+    of the batch are compared. Re-running a batch appends nothing.
     """
     incoming = batch.dropDuplicates([key])
-    try:
-        current = spark.read.parquet(target_dir)
-    except AnalysisException:
-        current = None
+    current = current_days(spark, batch, target_dir, partition_col)
     if current is not None:
-        touched = incoming.select(partition_col).distinct()
-        known = current.join(touched, partition_col, "left_semi").select(key)
-        incoming = incoming.join(known, key, "left_anti")
-    config.ensure_checkpoint_dir(spark)
-    write_sized(incoming.checkpoint(eager=True), target_dir, partition_col, [key], "append")
+        incoming = incoming.join(current.select(key), key, "left_anti").select(*batch.columns)
+    path = config.scratch_path(spark, "insert")
+    incoming.write.parquet(path)
+    write_days(spark.read.schema(incoming.schema).parquet(path), target_dir, partition_col, "append")
+    config.remove_scratch(spark, path)
 
 
 def tickets_upsert(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                   buckets: int = 64, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep ``target_dir`` at one row per ITIN_ID, in ``buckets`` hash partitions of the key.
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep ``target_dir`` at one row per ITIN_ID, partitioned by landing day.
 
-    Rows with equal ITIN_ID are copies of one itinerary, so each key's first landed row is final
-    and the merge only inserts keys not yet present (see :func:`insert_absent`).
+    Rows with equal ITIN_ID are copies of one itinerary, their landing time included, so each key's
+    first landed row is final and a copy is found within its day (see :func:`insert_absent`).
     """
     tix = cleaning.ingest_tickets(landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger))
-    tix = tix.withColumn("itin_bucket", F.pmod(F.xxhash64("ITIN_ID"), F.lit(buckets)).cast("int"))
+    tix = tix.withColumn("load_day", F.date_format("LOAD_TS", "yyyy-MM-dd"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(spark, batch, target_dir, "ITIN_ID", "itin_bucket")
+        insert_absent(spark, batch, target_dir, "ITIN_ID", "load_day")
 
     query = run(tix.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
-    return spark.read.parquet(target_dir).drop("itin_bucket") if available_now else query
+    return tables.read_or_empty(spark, target_dir, tix.schema).drop("load_day") if available_now else query
