@@ -41,6 +41,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def new_output_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one call of a job, so that results of several calls stay readable."""
+    return output_dir(spark, job, uuid.uuid4().hex)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the session's checkpoint folder with the context so ``checkpoint()`` can use it."""
     if not spark.sparkContext.getCheckpointDir():
@@ -52,6 +57,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that this run wrote at a ``scratch_path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def save_scratch(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to shared storage and read it back.
 

@@ -32,15 +32,21 @@ WHITE_SPACE_CHARS = (
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # YYYY-MM-DD, optionally followed by a space or 'T' and HH:MM:SS.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
-_LONG_LIMIT = 9.2e18
+# The bigint range in doubles: values from LONG_MIN to below LONG_END, the greatest being LONG_MAX.
+LONG_MIN, LONG_END, LONG_MAX = -(2.0**63), 2.0**63, 2.0**63 - 1024
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def null_tokens(c: Column | str) -> Column:
     """NULL when the whole text is a null token; exact match, case and spaces matter."""
     c = _col(c)
@@ -102,10 +108,20 @@ def to_double(c: Column | str) -> Column:
     return finite(number_value(number_text(c)))
 
 
+def whole(x: Column) -> Column:
+    """A double without fraction as a bigint; NULL for others and beyond the bigint range."""
+    return F.when((x % 1 == 0) & (x >= LONG_MIN) & (x < LONG_END), x.cast("long"))
+
+
+def truncated(x: Column) -> Column:
+    """A double truncated toward zero to a bigint, held at the edge of the bigint range."""
+    return F.least(F.greatest(x, F.lit(LONG_MIN)), F.lit(LONG_MAX)).cast("long")
+
+
 def to_whole(c: Column | str) -> Column:
     """Number text whose value is whole, as a bigint; fractional or junk text gives NULL."""
     x = to_double(c)
-    return F.when((x % 1 == 0) & (F.abs(x) < _LONG_LIMIT), x.cast("long"))
+    return whole(x)
 
 
 def clamp_flag(c: Column | str) -> Column:
@@ -120,7 +136,7 @@ def truncate_flag(c: Column | str) -> Column:
     Values beyond the bigint range are held at its edge so that the result is never NULL.
     """
     x = F.coalesce(to_double(c), F.lit(0.0))
-    return F.least(F.greatest(x, F.lit(-_LONG_LIMIT)), F.lit(_LONG_LIMIT)).cast("long")
+    return truncated(x)
 
 
 def to_timestamp_iso(c: Column | str) -> Column:
@@ -139,6 +155,6 @@ def apply_steps(df, steps: dict):
     """
     depth = max((len(v) for v in steps.values()), default=0)
     for i in range(depth):
-        df = df.select([steps[c][i](F.col(c)).alias(c) if c in steps and i < len(steps[c]) else F.col(c)
+        df = df.select([steps[c][i](quoted(c)).alias(c) if c in steps and i < len(steps[c]) else quoted(c)
                         for c in df.columns])
     return df

@@ -18,9 +18,12 @@ from ..functions.parse import (
     NUMBER_STEPS,
     apply_steps,
     null_tokens,
+    quoted,
     to_double,
     to_timestamp_iso,
     to_whole,
+    truncated,
+    whole,
 )
 
 FLIGHT_CODE_COLUMNS = ["OP_CARRIER", "ORIGIN", "DEST"]
@@ -43,7 +46,7 @@ def scan_null_tokens(df: DataFrame) -> DataFrame:
     """Turn null tokens into NULL in every string column; other columns pass through."""
     string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     return df.select(
-        [null_tokens(df[c]).alias(c) if c in string_cols else df[c] for c in df.columns]
+        [null_tokens(quoted(c)).alias(c) if c in string_cols else quoted(c) for c in df.columns]
     )
 
 
@@ -67,7 +70,7 @@ def in_quarter(ts: Column, year: int, quarter: int) -> Column:
 
 
 def _whole_steps():
-    return (*NUMBER_STEPS, lambda x: F.when((x % 1 == 0) & (F.abs(x) < 9.2e18), x.cast("long")))
+    return (*NUMBER_STEPS, whole)
 
 
 def _clamp_steps():
@@ -75,8 +78,7 @@ def _clamp_steps():
 
 
 def _truncate_steps():
-    return (*NUMBER_STEPS, lambda x: F.least(F.greatest(F.coalesce(x, F.lit(0.0)), F.lit(-9.2e18)),
-                                             F.lit(9.2e18)).cast("long"))
+    return (*NUMBER_STEPS, lambda x: truncated(F.coalesce(x, F.lit(0.0))))
 
 
 def type_flights(df: DataFrame) -> DataFrame:
@@ -216,9 +218,9 @@ def apply_metadata_schema(df: DataFrame, column_types: DataFrame, table: str) ->
             )
     return df.select(
         [
-            _cast_text(df[c].cast("string"), chosen[c]).cast(chosen[c]).alias(c)
+            _cast_text(quoted(c).cast("string"), chosen[c]).cast(chosen[c]).alias(c)
             if c in chosen and df.schema[c].dataType.simpleString() != chosen[c]
-            else df[c]
+            else quoted(c)
             for c in df.columns
         ]
     )

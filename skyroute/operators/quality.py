@@ -106,11 +106,20 @@ def join_cardinality(left: DataFrame, right: DataFrame, left_on: str, right_on:
 
 
 def value_text(c: Column) -> Column:
-    """A double as the shortest decimal that reads back to it, with a digit after the point."""
-    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", "")
-    shortest = c.cast("string")
-    text = F.when(shortest.rlike("[Ee]"), plain).otherwise(shortest)
-    return F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
+    """A double as the shortest decimal that reads back to it, with a digit after the point.
+
+    Spark's own text is the shortest, but large and small values have an exponent; the point is then
+    moved by that many digits.
+    """
+    text = c.cast("string")
+    parts = F.split(F.regexp_replace(text, "^-", ""), "[.E]")
+    first, rest, power = F.get(parts, F.lit(0)), F.get(parts, F.lit(1)), F.get(parts, F.lit(2)).try_cast("int")
+    digits = F.concat(first, F.when(rest == "0", F.lit("")).otherwise(rest))
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.coalesce(F.nullif(F.substring(whole, power + 2, F.length(whole)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def issue_log(flights: DataFrame, airports: DataFrame, occupancy_lower: float = 0.0,

@@ -150,15 +150,22 @@ def operating_margin(summary: DataFrame) -> DataFrame:
 
 def route_kpi_report(engineered: DataFrame, tickets: DataFrame, operating_cost: float = 0.0) -> DataFrame:
     """Route summary plus completion factor, load factor and operating margin."""
-    summary = route_summary(engineered, tickets, operating_cost)
-    completion = completion_factor(engineered).select("round_trip_id", "completion_factor")
-    load = load_factor(engineered).select("round_trip_id", "load_factor")
-    margin = operating_margin(summary).select("round_trip_id", "operating_margin")
-    return (
-        summary.join(completion, "round_trip_id", "left")
-        .join(load, "round_trip_id", "left")
-        .join(margin, "round_trip_id", "left")
+    is_flown = F.col("CANCELLED") == 0
+    occupancy = F.when(is_flown, F.col("OCCUPANCY_RATE"))
+    by_direction = engineered.groupBy("round_trip_id", "leg_dir").agg(
+        F.count(F.lit(1)).alias("legs"), _count_if(is_flown).alias("flown"),
+        _count_if(is_flown & F.col("on_time_arr")).alias("on_time"),
+        F.sum(occupancy).alias("occupancy"), F.count(occupancy).alias("occupied"),
     )
+    traffic = by_direction.groupBy("round_trip_id").agg(
+        F.min(F.when(F.col("flown") > 0, F.col("flown"))).alias("completed_round_trips"),
+        F.try_divide(F.sum("on_time"), F.sum("flown")).alias("on_time_arr_rate"),
+        (F.sum("flown") / F.sum("legs")).alias("completion_factor"),
+        F.try_divide(F.sum("occupancy"), F.sum("occupied")).alias("load_factor"),
+    ).where(F.col("completed_round_trips").isNotNull())
+    report = add_operating_profit(traffic.join(route_revenue(tickets), "round_trip_id", "left"), operating_cost)
+    margin = F.try_divide(F.col("operating_profit"), F.nullif(F.col("total_revenue"), F.lit(0.0)))
+    return report.select(*SUMMARY_COLUMNS, "completion_factor", "load_factor", margin.alias("operating_margin"))
 
 
 def ticket_only_routes(engineered: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -283,12 +290,13 @@ def airport_lookup(airports: DataFrame) -> DataFrame:
 
 
 def route_summary_with_airports(summary: DataFrame, airports: DataFrame) -> DataFrame:
-    """Route summary with the name and city of both endpoints from the open airport listings."""
-    ends = F.split(F.col("round_trip_id"), "-", 2)
-    with_codes = summary.withColumns({"code_a": ends.getItem(0), "code_b": ends.getItem(1)})
+    """Route summary with the name and city of both endpoints from the open airport listings.
+
+    ``summary`` carries the two codes of each route as ``code_a`` and ``code_b``.
+    """
     lookup = airport_lookup(airports)
     a = lookup.select(F.col("code").alias("code_a"), F.col("airport").alias("airport_a"), F.col("city").alias("city_a"))
     b = lookup.select(F.col("code").alias("code_b"), F.col("airport").alias("airport_b"), F.col("city").alias("city_b"))
-    return with_codes.join(a, "code_a", "left").join(b, "code_b", "left").select(
-        *summary.columns, "code_a", "code_b", "airport_a", "city_a", "airport_b", "city_b"
+    return summary.join(a, "code_a", "left").join(b, "code_b", "left").select(
+        *SUMMARY_COLUMNS, "code_a", "code_b", "airport_a", "city_a", "airport_b", "city_b"
     )
