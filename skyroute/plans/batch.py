@@ -34,38 +34,60 @@ def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def run_quarter(spark: SparkSession, source_dir: str, output_dir: str, year: int = 2019, quarter: int = 1,
                 operating_cost: float = 0.0, aircraft_cost: float = 0.0,
                 weights: tuple[float, float, float] = scoring.DEFAULT_WEIGHTS,
-                busiest_k: int = 10, recommended_k: int = 5) -> dict[str, DataFrame]:
-    """Clean, check, aggregate, score and size breakeven; writes and returns every stage's table."""
+                busiest_k: int = 10, recommended_k: int = 5, read: Callable = tables.read_table,
+                save: Callable = _save) -> dict[str, DataFrame]:
+    """Clean, check, aggregate, score and size breakeven; writes and returns every stage's table.
+
+    ``read`` (spark, source_dir, name) scans an extract and ``save`` (spark, table, path) writes a
+    stage's table and returns it; both default to Parquet.
+    """
     out = output_dir.rstrip("/")
     t: dict[str, DataFrame] = {}
-    t["airports"] = _save(spark, cleaning.ingest_airports(tables.read_table(spark, source_dir, "airports")),
+    t["airports"] = save(spark, cleaning.ingest_airports(read(spark, source_dir, "airports")),
                           f"{out}/airports")
-    t["flights"] = _save(spark, cleaning.ingest_flights(tables.read_table(spark, source_dir, "flights"), year,
+    t["flights"] = save(spark, cleaning.ingest_flights(read(spark, source_dir, "flights"), year,
                                                         quarter), f"{out}/flights")
-    t["tickets"] = _save(spark, cleaning.ingest_tickets(tables.read_table(spark, source_dir, "tickets"), year,
+    t["tickets"] = save(spark, cleaning.ingest_tickets(read(spark, source_dir, "tickets"), year,
                                                         quarter), f"{out}/tickets")
-    t["issue_log"] = _save(spark, quality.issue_log(t["flights"], t["airports"]), f"{out}/issue_log")
-    t["flights_engineered"] = _save(spark, features.engineer_flights(t["flights"]), f"{out}/flights_engineered")
+    t["issue_log"] = save(spark, quality.issue_log(t["flights"], t["airports"]), f"{out}/issue_log")
+    t["flights_engineered"] = save(spark, features.engineer_flights(t["flights"]), f"{out}/flights_engineered")
 
     counts = routes.direction_counts(t["flights_engineered"])
     traffic = routes.route_traffic(counts)
-    t["busiest_routes"] = _save(spark, scoring.busiest_routes(traffic, busiest_k), f"{out}/busiest_routes")
-    t["route_revenue"] = _save(spark, routes.route_revenue(t["tickets"]), f"{out}/route_revenue")
+    t["busiest_routes"] = save(spark, scoring.busiest_routes(traffic, busiest_k), f"{out}/busiest_routes")
+    t["route_revenue"] = save(spark, routes.route_revenue(t["tickets"]), f"{out}/route_revenue")
     summary = routes.add_operating_profit(
         traffic.join(t["route_revenue"], "round_trip_id", "left"), operating_cost
     ).select(*routes.SUMMARY_COLUMNS)
-    t["route_summary"] = _save(spark, summary, f"{out}/route_summary")
+    t["route_summary"] = save(spark, summary, f"{out}/route_summary")
     scored = scoring.route_scores(t["route_summary"], weights)
-    t["recommended_routes"] = _save(spark, scoring.recommended_routes(scored, recommended_k),
+    t["recommended_routes"] = save(spark, scoring.recommended_routes(scored, recommended_k),
                                     f"{out}/recommended_routes")
-    t["breakeven_top5"] = _save(spark, scoring.breakeven_top5(t["recommended_routes"], aircraft_cost),
+    t["breakeven_top5"] = save(spark, scoring.breakeven_top5(t["recommended_routes"], aircraft_cost),
                                 f"{out}/breakeven_top5")
     return t
 
 
+def _save_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV; later stages go on from a typed copy, which needs no parsing."""
+    kept = config.save_scratch(df, "stage")
+    sinks.write_csv(kept, path)
+    return kept
+
+
+def route_analysis_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The quarterly run from ``<source_dir>/<name>.csv`` to CSV tables; returns the saved summary read back.
+
+    Raises FileNotFoundError naming the extract that is missing.
+    """
+    out = (output_dir or config.new_output_dir(spark, "route_analysis_csv")).rstrip("/")
+    run_quarter(spark, source_dir, out, read=tables.read_csv_table, save=_save_csv)
+    return sinks.read_route_summary_csv(spark, f"{out}/route_summary")
+
+
 def route_analysis_batch(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole quarterly run with default parameters; returns the breakeven rows in rank order."""
-    out = output_dir or config.output_dir(spark, "route_analysis_batch")
+    out = output_dir or config.new_output_dir(spark, "route_analysis_batch")
     return run_quarter(spark, source_dir, out)["breakeven_top5"]
 
 
@@ -81,7 +103,7 @@ def quarter_review(spark: SparkSession, source_dir: str, output_dir: str | None
     ``display`` receives each titled table; the returned rows are the top revenue routes
     (routes without flights included).
     """
-    out = output_dir or config.output_dir(spark, "quarter_review")
+    out = output_dir or config.new_output_dir(spark, "quarter_review")
     t = run_quarter(spark, source_dir, out)
     display("row counts", quality.table_row_counts(
         {"airports": t["airports"], "flights": t["flights"], "tickets": t["tickets"]}))
@@ -126,9 +148,9 @@ def write_flights_by_quarter(spark: SparkSession, source_dir: str, output_dir: s
 
     Partitions present in this run replace their earlier versions (dynamic partition overwrite);
     rows whose date is missing or unreadable go, as landed, to ``rejected``. Returns the legs per
-    written partition, counted from storage.
+    partition written by this run.
     """
-    out = (output_dir or config.output_dir(spark, "write_flights_by_quarter")).rstrip("/")
+    out = (output_dir or config.new_output_dir(spark, "write_flights_by_quarter")).rstrip("/")
     raw = tables.read_table(spark, source_dir, "flights")
     dated = cleaning.clean_flights_all_dates(raw).where(F.col("FL_DATE").isNotNull()).withColumns(
         {"fl_year": F.year("FL_DATE"), "fl_quarter": F.quarter("FL_DATE")}
@@ -138,5 +160,4 @@ def write_flights_by_quarter(spark: SparkSession, source_dir: str, output_dir: s
      .parquet(f"{out}/flights_by_quarter"))
     undated = cleaning.normalize_headers(raw).where(to_timestamp_iso(null_tokens("FL_DATE")).isNull())
     sinks.write_parquet(undated, f"{out}/rejected")
-    stored = spark.read.parquet(f"{out}/flights_by_quarter")
-    return stored.groupBy("fl_year", "fl_quarter").agg(F.count(F.lit(1)).alias("legs"))
+    return dated.groupBy("fl_year", "fl_quarter").agg(F.count(F.lit(1)).alias("legs"))

@@ -2,7 +2,7 @@
 
 ``source_dir`` holds the landed tables as ``flights.parquet``, ``tickets.parquet``,
 ``airports.parquet`` and ``column_types.parquet``. Jobs that save a table write it under
-``output_dir`` (default: :func:`skyroute.config.output_dir`) with overwrite semantics and return
+``output_dir`` (default: a new folder for each call) with overwrite semantics and return
 the table read back from storage, which also cuts the lineage for later stages.
 """
 
@@ -61,7 +61,7 @@ def _route_table(spark: SparkSession, source_dir: str, operating_cost: float = 0
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    return (output_dir or config.output_dir(spark, job)).rstrip("/")
+    return (output_dir or config.new_output_dir(spark, job)).rstrip("/")
 
 
 def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -244,10 +244,9 @@ def join_route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_route_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
-    counts = routes.direction_counts(_engineered(spark, source_dir))
-    traffic = routes.route_traffic(counts)
-    with_revenue = routes.join_route_revenue(traffic, routes.route_revenue(_tickets(spark, source_dir)))
-    return routes.join_route_punctuality(with_revenue, traffic.select("round_trip_id", "on_time_arr_rate"))
+    """Trips, revenue and punctuality per flown route; the rate comes from the same aggregation as the trips."""
+    return _summary(spark, source_dir).select(
+        "round_trip_id", "completed_round_trips", "total_revenue", "on_time_arr_rate")
 
 
 def route_summary(spark: SparkSession, source_dir: str, operating_cost: float = 0.0) -> DataFrame:
@@ -302,7 +301,10 @@ def airport_departure_punctuality(spark: SparkSession, source_dir: str) -> DataF
 
 
 def route_summary_with_airports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return routes.route_summary_with_airports(_summary(spark, source_dir), _airports(spark, source_dir))
+    ends = {"code_a": F.least("ORIGIN", "DEST"), "code_b": F.greatest("ORIGIN", "DEST")}
+    summary = routes.route_summary(_engineered(spark, source_dir).withColumns(ends),
+                                   _tickets(spark, source_dir).withColumns(ends), keys=tuple(ends))
+    return routes.route_summary_with_airports(summary, _airports(spark, source_dir))
 
 
 def route_summary_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,7 +391,8 @@ def join_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 def issue_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The data-quality log over cleaned flights and airports, saved even when empty."""
     out = _out(spark, output_dir, "issue_log")
-    log = quality.issue_log(_flights(spark, source_dir), _airports(spark, source_dir))
+    flights = config.save_scratch(_flights(spark, source_dir), "flights")  # cleaned once for all checks
+    log = quality.issue_log(flights, _airports(spark, source_dir))
     return _save(spark, log, f"{out}/issue_log")
 
 

@@ -69,3 +69,9 @@ def read_route_summary(spark: SparkSession, path: str) -> DataFrame:
             f"route summary not found at {path}; run the route analysis first"
         ) from err
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in ROUTE_SUMMARY_SCHEMA])
+
+
+def read_route_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a route summary saved as CSV with its six typed columns; an empty field is NULL."""
+    df = read_csv_text(spark, path)
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in ROUTE_SUMMARY_SCHEMA])

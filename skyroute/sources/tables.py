@@ -7,7 +7,9 @@ cleaning runs on either source and on streams.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -35,3 +37,30 @@ def read_csv_extract(spark: SparkSession, path: str, multi_line: bool = False) -
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def read_csv_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """CSV scan of ``<source_dir>/<name>.csv``, line breaks within fields included."""
+    path = f"{source_dir.rstrip('/')}/{name}.csv"
+    try:
+        return read_csv_extract(spark, path, multi_line=True)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"extract not found: {path}") from err
+
+
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows where nothing has been written."""
+    found = read_if_there(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found

@@ -83,6 +83,6 @@ def test_ticket_upsert_one_row_per_itinerary_and_rerun(spark, tmp_path, sf001):
     expected = cleaning.ingest_tickets(tables.read_table(spark, sf001, "tickets")).distinct()
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     batch = cleaning.ingest_tickets(tables.read_table(spark, sf001, "tickets")).withColumn(
-        "itin_bucket", F.pmod(F.xxhash64("ITIN_ID"), F.lit(64)).cast("int"))
-    upsert.insert_absent(spark, batch, target, "ITIN_ID", "itin_bucket")
+        "load_day", F.date_format("LOAD_TS", "yyyy-MM-dd"))
+    upsert.insert_absent(spark, batch, target, "ITIN_ID", "load_day")
     assert spark.read.parquet(target).count() == expected.count()
