@@ -167,15 +167,16 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", shingle: int = 5, p
     ``percent`` of their union. ``component_id`` is the smallest key that a document reaches over
     links, itself included; only that one is ``kept``. Words are runs without white space, in lower
     case. A document of fewer words is one shingle; NULL texts and those without words are linked with
-    nothing. Rows that repeat a key are one document and share its group. Keys must not be NULL.
+    nothing. Rows that repeat a key are one document and share its group. Rows without a key are linked
+    with nothing either: their ``component_id`` is NULL, and they are kept.
     """
     texts = docs.select(F.col(key).alias("id"), "text")
     rows = save_scratch(sketch(texts, shingle), "sketches")
-    classes = with_group_values(rows.where("same is not null").select("id", "same"), "same", F.col("id"), first=(F.min("id"), F.min))
+    classes = with_group_values(rows.where("same is not null and id is not null").select("id", "same"), "same", F.col("id"), first=(F.min("id"), F.min))
     copies = save_scratch(classes.where("id != first").select("id", "first").distinct(), "copies")
-    searched = rows.where("same is not null").join(copies, "id", "left_anti")
+    searched = rows.where("same is not null and id is not null").join(copies, "id", "left_anti")
     members = regions(searched)
     links = confirmed(members.join(texts, "id").select("region", "id", "text"), shingle, percent)
     groups = save_scratch(connected_components(links.union(copies.select("id", "first"))), "groups")
     component = F.coalesce("component", "id")
-    return rows.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return rows.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

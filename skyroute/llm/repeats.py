@@ -332,8 +332,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
 
     ``kept`` holds the UTF-8 bytes that remain, joined; ``n_spans`` counts the longest removed runs.
     Strings are judged on the texts as given, and only other documents with a smaller key count. NULL
-    texts are empty. Keys are integers, not NULL; rows that repeat a key must have the same text, and
-    each gets the same result.
+    texts are empty. Keys are integers; rows that repeat a key must have the same text, and each gets the
+    same result. Rows without a key keep all their text and remove none elsewhere.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where("id is not null")  # said here, both joins below share one exchange of the texts
@@ -365,4 +365,6 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
 
     result = pa.schema([(key, pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
     marked = texts.join(covered, "id", "left").select("id", "text", "starts", "counts")
+    lone = docs.where(F.col(key).isNull()).select(F.col(key).cast("long"), F.coalesce("text", F.lit("")), *(F.lit(None).cast(marked.schema[c].dataType) for c in ("starts", "counts")))
+    marked = marked.union(lone)
     return marked.mapInArrow(finish, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

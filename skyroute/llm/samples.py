@@ -16,10 +16,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, *, key:
     """Text and label of up to ``limit`` documents with a label, as one local table.
 
     The keys with the smallest hashes are taken, so the sample is spread over all rows and the same
-    in every run; only their texts are read out. Rows without text count as empty ones.
+    in every run; only their texts are read out. Rows without text count as empty ones. Of rows that
+    repeat a key, the one with the smallest text counts.
     """
     chosen = labels.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull()).dropDuplicates([key])
     chosen = F.broadcast(chosen.orderBy(F.xxhash64(key), key).limit(limit))
-    text = F.coalesce("text", F.lit("")).alias("text")
-    own = [F.col(c) for c in columns]
-    return docs.select(key, text, *own).join(chosen.withColumnRenamed(label, "label"), key).orderBy(key, "text").toArrow()
+    row = F.struct(F.coalesce("text", F.lit("")).alias("text"), *columns).alias("row")
+    found = docs.select(key, row).join(chosen.withColumnRenamed(label, "label"), key)
+    return found.groupBy(key, "label").agg(F.min("row").alias("row")).select(key, "row.*", "label").orderBy(key).toArrow()

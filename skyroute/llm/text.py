@@ -131,7 +131,7 @@ def shingle_sets(
     counts = np.diff(at)
     rows = len(counts)
     rolled = np.zeros(len(hashes), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(hashes))):
         rolled[: len(hashes) - k] += hashes[k:] * powers.up[k + 1 : k + 2]
     n = np.where(counts >= size, counts - size + 1, 0)
     first = np.repeat(at[:-1] - np.concatenate(([0], np.cumsum(n)[:-1])), n)

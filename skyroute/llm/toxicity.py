@@ -43,7 +43,7 @@ def sentence_features(data: np.ndarray, offsets: np.ndarray, powers: Powers) ->
     new[1:] = number[1:] != number[:-1]
     new[at[:-1][at[:-1] < len(starts)]] = True
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(starts)) - 1
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
     return buckets, first, np.searchsorted(first, at), starts[first], ends[last]
 
 
