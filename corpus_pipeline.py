@@ -24,9 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates: that with the smallest id."""
+    """One document of every group of near duplicates: that with the smallest id.
+
+    Of rows that repeat its id any one stays. Documents without an id all stay.
+    """
     groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    again = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, "doc_id", "left_anti").union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
