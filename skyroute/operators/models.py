@@ -1,10 +1,9 @@
 """Learned models over cleaned legs, trained with Spark ML.
 
-The cancellation model's training rows are pre-aggregated: legs sharing every feature value (and
-label) collapse into one weighted row, so the optimiser's passes scale with the number of distinct
-feature combinations, not with the number of legs. Training tables are checkpointed once so that
-the optimiser's passes read them from storage. The fitted coefficients are the only thing that
-reaches the driver.
+Training rows are pre-aggregated: legs sharing every feature value collapse into one weighted row,
+so the optimiser's passes scale with the number of distinct feature combinations, not with the
+number of legs. Training tables are checkpointed once so that these passes read them from storage.
+The fitted coefficients are the only thing that reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +31,15 @@ def _encoder(categorical: list[str], numeric: list[str] = ()) -> list:
     return [*idx, ohe, asm]
 
 
+def _fit_to_end(learner, rows: DataFrame):
+    """The learner's model once its optimiser stops by itself; its step limit is raised until it does."""
+    while True:
+        model = learner.fit(rows)
+        if model.summary.totalIterations < learner.getMaxIter():
+            return model
+        learner.setMaxIter(4 * learner.getMaxIter())
+
+
 def _risk_frame(flights: DataFrame) -> DataFrame:
     return flights.select(
         F.col("OP_CARRIER").alias("op_carrier"),
@@ -57,8 +64,8 @@ def cancellation_risk_scores(flights: DataFrame, reg_param: float = 1e-4) -> Dat
     grouped = grouped.checkpoint(eager=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=reg_param, maxIter=200)
-    model = Pipeline(stages=[*_encoder(RISK_FEATURES), lr]).fit(grouped)
-    scored = model.transform(grouped).withColumn("p", vector_to_array("probability")[1])
+    encoded = Pipeline(stages=_encoder(RISK_FEATURES)).fit(grouped).transform(grouped)
+    scored = _fit_to_end(lr, encoded).transform(encoded).withColumn("p", vector_to_array("probability")[1])
     return (
         scored.groupBy("op_carrier", F.col("fl_month").cast("int").alias("fl_month"), "origin")
         .agg(F.sum("weight").cast("long").alias("legs"),
@@ -67,10 +74,14 @@ def cancellation_risk_scores(flights: DataFrame, reg_param: float = 1e-4) -> Dat
 
 
 DELAY_CATEGORICAL = ["op_carrier", "origin", "dest", "fl_month", "fl_weekday"]
+DELAY_NUMERIC = ["distance", "distance_missing"]
 
 
 def delay_features(engineered: DataFrame) -> DataFrame:
-    """Flown legs with a known arrival delay, their model features and a stable 80/20 split."""
+    """Flown legs with a known arrival delay, their model features and a stable split.
+
+    A fifth of the legs are 'test'; of the others, a fifth validate the choice of a model.
+    """
     legs = flown(engineered).where(F.col("ARR_DELAY").isNotNull())
     leg_hash = F.xxhash64("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "LOAD_TS")
     return legs.select(
@@ -82,6 +93,7 @@ def delay_features(engineered: DataFrame) -> DataFrame:
         F.col("DISTANCE").isNull().cast("double").alias("distance_missing"),
         F.col("ARR_DELAY").alias("arr_delay"),
         F.when(F.pmod(leg_hash, F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        (F.pmod(F.shiftright(leg_hash, 8), F.lit(5)) == 0).alias("validates"),
     )
 
 
@@ -89,21 +101,30 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
     """Every flown leg with a known delay, its split and the predicted arrival delay in minutes.
 
     A ridge linear regression on one-hot carrier, origin, destination, month and weekday plus
-    distance, fitted on the 'train' split only. The ridge strength is chosen among
-    ``reg_params`` by RMSE on a validation part of the training legs, so weak features shrink
-    toward the mean delay instead of overfitting; the 'test' legs measure held-out error.
+    distance, fitted on the 'train' split only. Legs with equal features enter as one row with their
+    mean delay and their number as its weight, which has the same solution as fitting single legs.
+    The ridge strength is chosen among ``reg_params`` by the error on a validation part of the training
+    legs, so weak features shrink toward the mean delay instead of overfitting; the 'test' legs
+    measure held-out error.
     """
-    # Training reads the features many times (tuning fits several models); checkpointing the narrow
-    # feature table once avoids re-parsing the landed text on every pass.
+    legs = delay_features(engineered)
+    features = [*DELAY_CATEGORICAL, *DELAY_NUMERIC]
+    grouped = legs.where(F.col("split") == "train").groupBy(*features, "validates").agg(
+        F.avg("arr_delay").alias("arr_delay"), F.count(F.lit(1)).cast("double").alias("weight"))
     config.ensure_checkpoint_dir(engineered.sparkSession)
-    data = delay_features(engineered).checkpoint(eager=True)
-    lin = LinearRegression(featuresCol="features", labelCol="arr_delay", elasticNetParam=0.0, maxIter=100)
-    pipe = Pipeline(stages=[*_encoder(DELAY_CATEGORICAL, ["distance", "distance_missing"]), lin])
-    grid = ParamGridBuilder().addGrid(lin.regParam, list(reg_params)).build()
-    search = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
-                                  evaluator=RegressionEvaluator(labelCol="arr_delay", metricName="rmse"))
-    model = search.fit(data.where(F.col("split") == "train")).bestModel
-    return model.transform(data).select(
+    grouped = grouped.checkpoint(eager=True)
+    encoder = Pipeline(stages=_encoder(DELAY_CATEGORICAL, DELAY_NUMERIC)).fit(grouped)
+    rows = encoder.transform(grouped).select("features", "arr_delay", "weight", "validates")
+    evaluator = RegressionEvaluator(labelCol="arr_delay", weightCol="weight", metricName="rmse")
+
+    def fit(rows: DataFrame, strength: float):
+        return _fit_to_end(LinearRegression(labelCol="arr_delay", weightCol="weight", regParam=strength), rows)
+
+    def error(strength: float) -> float:
+        return evaluator.evaluate(fit(rows.where("not validates"), strength).transform(rows.where("validates")))
+
+    model = fit(rows, min(reg_params, key=error))
+    return model.transform(encoder.transform(legs)).select(
         "FL_DATE", "op_carrier", "OP_CARRIER_FL_NUM", "origin", "dest", "round_trip_id", "LOAD_TS",
         "split", "arr_delay", F.col("prediction").alias("predicted_arr_delay"),
     )

@@ -50,10 +50,13 @@ def read_csv_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
         raise FileNotFoundError(f"extract not found: {path}") from err
 
 
-def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where nothing has been written yet."""
+def read_if_there(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    Where ``path`` names only some partitions, ``base`` is the folder of the whole table.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**{"basePath": base} if base else {}).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -4,13 +4,13 @@ A leg counts for its flight day when it lands (LOAD_TS) before midnight of the f
 eight days; later rows are counted per day in a side table of late rows. The landing clock is
 the greatest LOAD_TS seen so far.
 
-Each micro-batch writes its counts, partitioned by flight day, into a folder keyed by its batch
-id (a replayed batch overwrites the same folder, so nothing is counted twice), records its clock,
-and then emits into the daily table only the days that can have changed: days the clock has just
-closed, and closed days this batch added rows to. Those days are read back with a range filter on
-the flight-day partition column, so a batch reads only the partitions of the days it emits. The
-rule depends only on each row's own dates, so the result does not depend on batch boundaries;
-when the input is exhausted (``available_now``) the remaining open days are emitted as well.
+Each micro-batch writes its counts into folders by flight day and, below, its batch id (a replayed
+batch overwrites the same folders, so nothing is counted twice), records the clock so far, and then
+emits into the daily table only the days that can have changed: days the clock has just closed, and
+closed days this batch added rows to. Only the folders of those days are opened, so the work of a
+batch does not grow with the stream. The rule depends only on each row's own dates, so the result
+does not depend on batch boundaries; when the input is exhausted (``available_now``) the remaining
+open days are emitted as well.
 """
 
 from __future__ import annotations
@@ -26,34 +26,28 @@ from ..sources import sinks, tables
 from .common import landing_stream, run
 
 COUNTS = StructType().add("fl_date", "date").add("round_trip_id", "string").add("legs", "long")
-CLOCK = StructType().add("clock", "timestamp_ntz").add("first_day", "date").add("batch_id", "long")
+CLOCK = StructType().add("clock", "timestamp_ntz").add("first_day", "date")
 
 CLOSE_AFTER = dt.timedelta(hours=192)
 
 
-def _emit(spark: SparkSession, work_dir: str, table_dir: str, first_day: dt.date | None,
-          last_day: dt.date | None) -> None:
-    """(Re)write the daily table's partitions for flight days in [first_day, last_day]."""
-    counts = tables.read_if_there(spark, f"{work_dir}/counts", COUNTS)
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+
+
+def _emit(spark: SparkSession, work_dir: str, table_dir: str, days: list[dt.date] | None = None) -> None:
+    """(Re)write the daily table's partitions for the given flight days, or for all."""
+    # A path pattern names the days: those without a folder are skipped, the others are not listed.
+    chosen = f"/fl_date={{{','.join(map(str, days))}}}" if days else ""
+    counts = tables.read_if_there(spark, f"{work_dir}/counts{chosen}", COUNTS, base=f"{work_dir}/counts")
     if counts is None:
         return
-    if first_day is not None:
-        counts = counts.where(F.col("fl_date") >= F.lit(first_day))
-    if last_day is not None:
-        counts = counts.where(F.col("fl_date") <= F.lit(last_day))
     daily = counts.groupBy("fl_date", "round_trip_id").agg(F.sum("legs").alias("legs"))
     # A day holds at most one row per route, so one task (and one file) per day is enough.
     (daily.repartition("fl_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fl_date").parquet(table_dir))
 
 
-def _clock_before(spark: SparkSession, work_dir: str, batch_id: int) -> dt.datetime | None:
-    clocks = tables.read_if_there(spark, f"{work_dir}/clock", CLOCK)
-    if clocks is None:
-        return None
-    return clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).collect()[0][0]
-
-
 def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir: str, late_dir: str,
                             checkpoint_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True):
@@ -70,30 +64,30 @@ def daily_route_legs_stream(spark: SparkSession, flights_landing: str, table_dir
         counted = batch.where("on_time_landing").groupBy("fl_date", "round_trip_id").agg(
             F.count(F.lit(1)).alias("legs"))
         late = batch.where(~F.col("on_time_landing")).groupBy("fl_date").agg(F.count(F.lit(1)).alias("late_rows"))
-        summary = batch.agg(F.max("LOAD_TS").alias("clock"),
+        before = tables.read_or_empty(spark, f"{work_dir}/clock/{batch_id - 1}", CLOCK).collect()
+        prev = before[0]["clock"] if before else None
+        summary = batch.agg(F.greatest(F.max("LOAD_TS"), F.lit(prev).cast("timestamp_ntz")).alias("clock"),
                             F.min(F.when(F.col("on_time_landing"), F.col("fl_date"))).alias("first_day"))
-        (counted.repartition("fl_date").write.mode("overwrite").partitionBy("fl_date")
-         .parquet(f"{work_dir}/counts/batch_id={batch_id}"))
+        (counted.withColumn("batch_id", F.lit(batch_id)).repartition("fl_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("fl_date", "batch_id").parquet(f"{work_dir}/counts"))
         sinks.write_parquet(late, f"{late_dir}/batch_id={batch_id}")
-        sinks.write_parquet(summary, f"{work_dir}/clock/batch_id={batch_id}")
+        sinks.write_parquet(summary, f"{work_dir}/clock/{batch_id}")
         batch.unpersist()
-        prev = _clock_before(spark, work_dir, batch_id)
-        row = spark.read.parquet(f"{work_dir}/clock/batch_id={batch_id}").collect()[0]
-        clocks = [c for c in (prev, row["clock"]) if c is not None]
-        if not clocks:
+        row = spark.read.schema(CLOCK).parquet(f"{work_dir}/clock/{batch_id}").collect()[0]
+        if row["clock"] is None:
             return
         # Day d is closed once the clock reaches d + 192 hours.
-        last_closed = (max(clocks) - CLOSE_AFTER).date()
+        last_closed = (row["clock"] - CLOSE_AFTER).date()
         starts = [d for d in ((prev - CLOSE_AFTER).date() if prev is not None else None, row["first_day"])
                   if d is not None]
         if starts and min(starts) <= last_closed:
-            _emit(spark, work_dir, table_dir, min(starts), last_closed)
+            _emit(spark, work_dir, table_dir, _days(min(starts), last_closed))
 
     writer = legs.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     query = run(writer, available_now)
     if not available_now:
         return query
-    _emit(spark, work_dir, table_dir, None, None)
+    _emit(spark, work_dir, table_dir)
     return tables.read_or_empty(spark, table_dir, COUNTS).select("fl_date", "round_trip_id", "legs")
 
 

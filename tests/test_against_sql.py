@@ -2,7 +2,8 @@
 
 import pytest
 
-from skyroute.plans import batch, compare, jobs, oracle
+from skyroute.plans import batch, jobs, oracle
+from tests import compare
 
 # Jobs whose reference SQL describes them directly; the stream and saved-summary jobs are
 # compared in their own tests, since they need landed or saved input first.

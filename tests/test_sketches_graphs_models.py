@@ -179,6 +179,19 @@ def test_arrival_delay_model_held_out_error(spark, odd):
     assert rmse_model <= 1.01 * rmse_mean
 
 
+def test_arrival_delay_model_finds_planted_effects(spark):
+    # Made-up delays: the carrier adds 40 minutes, the origin 25, and up to 4 are noise.
+    legs = spark.range(3000).select(
+        F.expr("timestamp_ntz'2019-01-01' + make_interval(0, 0, 0, cast(id % 80 as int))").alias("FL_DATE"),
+        F.when(F.col("id") % 3 == 0, "AA").otherwise("UA").alias("OP_CARRIER"), F.col("id").cast("string").alias("OP_CARRIER_FL_NUM"),
+        F.when(F.col("id") % 7 < 3, "JFK").otherwise("LAX").alias("ORIGIN"), F.lit("ORD").alias("DEST"), F.lit(0).alias("CANCELLED"),
+        F.lit(None).cast("double").alias("DISTANCE"), F.lit("r").alias("round_trip_id"), F.lit(None).cast("timestamp_ntz").alias("LOAD_TS"),
+        F.expr("40D * int(id % 3 = 0) + 25 * int(id % 7 < 3) + pmod(hash(id), 5)").alias("ARR_DELAY"))
+    test = models.arrival_delay_model(legs).where("split = 'test'")
+    error, spread = test.select(F.sqrt(F.avg((F.col("arr_delay") - F.col("predicted_arr_delay")) ** 2)), F.stddev("arr_delay")).first()
+    assert error < 2.5 and spread > 15
+
+
 def test_landing_latency_against_brute_force(spark, odd):
     legs = jobs._flights(spark, odd).select("OP_CARRIER", "FL_DATE", "LOAD_TS").collect()
     hours = defaultdict(list)

@@ -4,10 +4,11 @@ import time
 
 from pyspark.sql import functions as F
 
-from skyroute.operators import cleaning, features, routes
-from skyroute.plans import compare
+from skyroute.operators import cleaning, features, quality, routes
+from tests import compare
 from skyroute.sources import tables
 from skyroute.streaming import daily, ingest, summary, upsert
+from skyroute.streaming import quality as live_quality
 
 
 def _land(spark, source, name, path, files=6):
@@ -20,25 +21,49 @@ def _rows(df, cols):
     return compare.normalize_rows([tuple(r[c] for c in cols) for r in df.select(*cols).collect()])
 
 
-def test_flights_ingest_survives_restart(spark, tmp_path, sf001):
-    landing = _land(spark, sf001, "flights", str(tmp_path / "landing"))
-    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    query = ingest.flights_stream_ingest(spark, landing, table, ckpt, max_files_per_trigger=1,
-                                         available_now=False)
+def _stopped_and_resumed(job, *args):
+    """Result of a stream job that was stopped after its first batch and then started again."""
+    query = job(*args, max_files_per_trigger=1, available_now=False)
     deadline = time.time() + 60
     while query.lastProgress is None and time.time() < deadline:
-        time.sleep(0.5)
+        time.sleep(0.2)
     query.stop()
-    result = ingest.flights_stream_ingest(spark, landing, table, ckpt, max_files_per_trigger=2)
-    expected = cleaning.ingest_flights(tables.read_table(spark, sf001, "flights"))
-    assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+    return job(*args, max_files_per_trigger=3)
+
+
+def test_ingest_survives_restart(spark, tmp_path, sf001):
+    for name, job, clean in (("flights", ingest.flights_stream_ingest, cleaning.ingest_flights),
+                             ("tickets", ingest.tickets_stream_ingest, cleaning.ingest_tickets)):
+        landing = _land(spark, sf001, name, str(tmp_path / name))
+        result = _stopped_and_resumed(job, spark, landing, str(tmp_path / f"{name}-table"), str(tmp_path / f"{name}-ckpt"))
+        expected = clean(tables.read_table(spark, sf001, name))
+        assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_issue_log_survives_restart(spark, tmp_path, sf001):
+    landing = _land(spark, sf001, "flights", str(tmp_path / "landing"))
+    airports = tables.read_table(spark, sf001, "airports")
+    got = _stopped_and_resumed(live_quality.issue_log_stream, spark, landing, airports,
+                               *(str(tmp_path / d) for d in ("log", "ckpt", "findings")))
+    expected = quality.issue_log(cleaning.ingest_flights(tables.read_table(spark, sf001, "flights")),
+                                 cleaning.ingest_airports(airports))
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_daily_counts_survive_restart(spark, tmp_path, sf001):
+    landing = _land(spark, sf001, "flights", str(tmp_path / "landing"))
+    got = _stopped_and_resumed(daily.daily_route_legs_stream, spark, landing,
+                               *(str(tmp_path / d) for d in ("table", "late", "ckpt", "work")))
+    legs = features.engineer_flights(cleaning.ingest_flights(tables.read_table(spark, sf001, "flights")))
+    in_time = legs.where("CANCELLED = 0 AND LOAD_TS < date_add(to_date(FL_DATE), 8)")
+    expected = in_time.groupBy(F.to_date("FL_DATE").alias("fl_date"), "round_trip_id").agg(F.count("*").alias("legs"))
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
-def test_route_summary_stream_equals_batch(spark, tmp_path, sf001):
+def test_route_summary_survives_restart(spark, tmp_path, sf001):
     fl = _land(spark, sf001, "flights", str(tmp_path / "fl"))
     tk = _land(spark, sf001, "tickets", str(tmp_path / "tk"), files=3)
-    got = summary.route_summary_stream(spark, fl, tk, str(tmp_path / "sum"), str(tmp_path / "ck"),
-                                       max_files_per_trigger=2)
+    got = _stopped_and_resumed(summary.route_summary_stream, spark, fl, tk, str(tmp_path / "sum"), str(tmp_path / "ck"))
     legs = features.engineer_flights(cleaning.ingest_flights(tables.read_table(spark, sf001, "flights")))
     expected = routes.route_summary(legs, cleaning.ingest_tickets(tables.read_table(spark, sf001, "tickets")))
     assert _rows(got, routes.SUMMARY_COLUMNS) == _rows(expected, routes.SUMMARY_COLUMNS)
