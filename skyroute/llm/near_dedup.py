@@ -5,6 +5,10 @@ once. Every tree of the forest orders the classes by its own sequence of minimum
 one node, which share a prefix of that order, are neighbours. The depth adapts to the region: where
 too many share a prefix, a longer one splits them. All pairs within a region are compared on their
 full shingle sets inside one task, which reports only what connects them, not the pairs.
+
+Splitting a crowded region can part similar documents. So its documents are searched a second time, by
+an exact join: with all shingles ordered by rarity, a similar pair must share one of its first few. Only
+pairs that the first search left in different groups are compared again.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from .text import ODD, Powers, blocks, column_bytes, mix, shingle_sets
 TREES = 20
 DEPTHS = (4, 6, 8)
 REGION_ROWS = 1000
+#: Frequencies of shingles are counted by the first bits of their hashes. They only set the order.
+COUNTED_BITS = 20
 
 
 def signatures(sets: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,13 +77,15 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, T.StructType(fields))
 
 
-def regions(classes: DataFrame) -> DataFrame:
+def regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(region, id): the members of every region of the forest with company, at the depth that suits it.
 
+    Also the ids in regions that were too large at the first depth, or None if there are none.
+
     Regions with the same members in several trees count once. What is still too large at full depth
     is dealt into parts that share the region's smallest id; each tree deals them differently.
     """
-    found = []
+    found, crowded = [], None
     rows = classes.select("id", F.posexplode(f"depth_{DEPTHS[0]}").alias("tree", "region"))
     for depth, deeper in zip(DEPTHS, (*DEPTHS[1:], None)):
         sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("ids"))
@@ -88,13 +96,15 @@ def regions(classes: DataFrame) -> DataFrame:
             break
         rows = rows.join(large, "region")
         if deeper:
-            rows = save_scratch(rows.select("id", "tree"), "large").join(classes.select("id", f"depth_{deeper}"), "id")
+            rows = save_scratch(rows.select("id", "tree"), "large")
+            crowded = crowded or rows.select("id").distinct()
+            rows = rows.join(classes.select("id", f"depth_{deeper}"), "id")
             rows = rows.select("id", "tree", F.element_at(f"depth_{deeper}", F.col("tree") + 1).alias("region"))
         else:
             parts = F.ceil(F.col("n") / REGION_ROWS)
             dealt = rows.select(F.xxhash64("region", F.pmod(F.xxhash64("id", "tree"), parts)).alias("region"), "id", "low")
             found += [dealt.select("region", "id"), dealt.select("region", F.col("low").alias("id")).distinct()]
-    return reduce(DataFrame.union, found).distinct()
+    return reduce(DataFrame.union, found).distinct(), crowded
 
 
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -160,6 +170,71 @@ def confirmed(members: DataFrame, size: int, percent: int) -> DataFrame:
     return members.mapInArrow(run, T.StructType(fields))
 
 
+def frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many of ``texts`` (id, text, ...) the shingles of each hash beginning occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, n = Powers(), np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(1))
+            for a, b in blocks(offsets):
+                sets, _ = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], powers, size)
+                n += np.bincount((sets >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), minlength=len(n))
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["start", "n"])
+
+    counted = texts.mapInArrow(run, "start long, n long").groupBy("start").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(1 << COUNTED_BITS, np.int64)
+    n[counted.column("start").to_numpy()] = counted.column("n").to_numpy()
+    return n
+
+
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component, shingle, n, reach): the rarest shingles of ``texts`` (id, text, component), enough to meet every similar text.
+
+    ``n`` is the size of the set. Let two similar sets share this shingle and none that is rarer: then
+    neither is larger than the ``reach`` of the other, as too few shingles are left to share.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(frequencies(texts, size))
+    kind = texts.schema["id"].dataType
+    fields = [T.StructField("id", kind), T.StructField("component", kind), *(T.StructField(c, T.LongType()) for c in ("shingle", "n", "reach"))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(1))
+            for a, b in blocks(offsets):
+                sets, edges = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], powers, size)
+                row, n = np.repeat(np.arange(b - a), np.diff(edges)), np.repeat(np.diff(edges), np.diff(edges))
+                often = known.value[sets >> np.uint64(64 - COUNTED_BITS)]
+                order = np.lexsort((sets, often, row))
+                reach = (100 * n - (100 + percent) * (np.arange(len(sets)) - edges[row])) // percent
+                keep = (100 * reach >= percent * n) & (often[order] > 1)
+                at = pa.array(row[keep] + a)
+                columns = [batch.column(0).take(at), batch.column(2).take(at), *map(pa.array, (sets[order][keep].view(np.int64), n[keep], reach[keep]))]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+    return texts.mapInArrow(run, T.StructType(fields))
+
+
+def parted(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar ``texts`` (id, text, component) of different components, so that none is missed."""
+    rare = save_scratch(rare_shingles(texts, size, percent), "rare")
+    shares = rare.groupBy("shingle", "component").agg(F.count("*").alias("rows"), F.max(F.col("reach") - F.col("n")).alias("room"))
+    met = shares.groupBy("shingle").agg(F.max_by("component", "rows").alias("largest"), F.count("*").alias("components"), F.max("room").alias("room"))
+    # The smaller set of a similar pair reaches at least its own size.
+    rare = save_scratch(rare.join(met.where("components > 1 and room >= 0").select("shingle", "largest"), "shingle"), "rare")
+    # One document of each pair is outside the largest component.
+    one, other = rare.where("component != largest").alias("one"), rare.alias("other")
+    similar = "one.shingle = other.shingle and one.component != other.component and one.n <= other.reach and other.n <= one.reach"
+    pairs = save_scratch(one.join(other, F.expr(similar)).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct(), "pairs")
+    # Each document outside is compared with its candidates in parts of a region's size.
+    pairs = with_group_values(pairs, "a", F.col("b"), n=(F.count("*"), F.sum))
+    pairs = pairs.select("a", "b", F.xxhash64("a", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / REGION_ROWS))).alias("region"))
+    members = pairs.select("region", F.explode(F.array("a", "b")).alias("id")).distinct()
+    return confirmed(members.join(texts, "id").select("region", "id", "text"), size, percent)
+
+
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: (key, n_shingles, component_id, kept), one row for each of ``docs``.
 
@@ -175,8 +250,13 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", shingle: int = 5, p
     classes = with_group_values(rows.where("same is not null and id is not null").select("id", "same"), "same", F.col("id"), first=(F.min("id"), F.min))
     copies = save_scratch(classes.where("id != first").select("id", "first").distinct(), "copies")
     searched = rows.where("same is not null and id is not null").join(copies, "id", "left_anti")
-    members = regions(searched)
+    members, crowded = regions(searched)
     links = confirmed(members.join(texts, "id").select("region", "id", "text"), shingle, percent)
     groups = save_scratch(connected_components(links.union(copies.select("id", "first"))), "groups")
+    if crowded:
+        again = texts.join(crowded, "id").join(groups, "id", "left").select("id", "text", F.coalesce("component", "id").alias("component"))
+        missed = save_scratch(parted(again, shingle, percent), "missed")
+        if not missed.isEmpty():
+            groups = save_scratch(connected_components(groups.select("id", "component").union(missed)), "groups")
     component = F.coalesce("component", "id")
     return rows.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

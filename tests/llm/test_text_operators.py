@@ -104,6 +104,23 @@ def test_near_duplicates_in_crowded_regions(spark, monkeypatch):
     assert near_dedup.near_duplicates(empty(df)).count() == 0
 
 
+def test_near_duplicates_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "REGION_ROWS", 5)
+    random, texts = np.random.default_rng(1), []
+    for pair in range(100):
+        # Two texts share 3 changes of the template and differ in 5 more each; other texts share none.
+        places = random.permutation(np.arange(1, 100))[:13] * 4
+        for own in (places[3:8], places[8:]):
+            changed = {int(p): f"pair{pair}" for p in places[:3]} | {int(p): f"text{len(texts)}" for p in own}
+            texts.append(" ".join(changed.get(i, f"w{i}") for i in range(400)))
+    sets = [shingles(t, 3) for t in texts]
+    similar = {(i, j) for j in range(200) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert similar == {(i, i + 1) for i in range(0, 200, 2)}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_dedup.near_duplicates(df, shingle=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i + 1, i) for i in range(1, 60)] + [(100, 101), (7, 7), (101, 100)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
