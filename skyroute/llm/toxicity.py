@@ -4,7 +4,8 @@ A sentence's score comes from its words and word beginnings. A document is toxic
 so its score combines them by noisy-or: one minus the product of the sentences' chances of being
 clean. The weights are fitted to document labels through that formula, which makes single sentences
 carry the blame; those scoring 0.5 or more are returned as the offending ones. Weights are never
-negative: clean sentences cannot outweigh a toxic one, and text without learned signs stays clean.
+negative: clean sentences cannot outweigh a toxic one. What a sentence adds is measured from one without
+learned signs, so text without them scores 0 at any length.
 """
 
 from __future__ import annotations
@@ -55,6 +56,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def evidence(score: np.ndarray, bias: float) -> np.ndarray:
+    """What sentences add to the noisy-or, as -log of the chance of being clean: 0 for those without signs, which score ``bias``."""
+    return softplus(score) - softplus(bias)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, *, rounds: int = 300, penalty: float = 2e-4) -> tuple[np.ndarray, float]:
     """Weights by feature bucket and the score of a sentence without signs.
 
@@ -97,10 +103,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, *, rounds: int = 300, penalty: float
     n = max(1, len(toxic))
     for step in range(1, rounds + 1):
         score = bias + np.bincount(sentence_at, weights[found], made)
-        evidence = np.bincount(owner, softplus(score), n)
-        pull = np.where(toxic == 1, -1 / np.expm1(np.clip(evidence, 1e-6, 50)), 1.0) / n
+        total = np.bincount(owner, evidence(score, bias), n)
+        pull = np.where(toxic == 1, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) / n
         slope = pull[owner] * sigmoid(score)
-        gradient = np.append(np.bincount(found, slope[sentence_at], len(kept)) + penalty, slope.sum())
+        gradient = np.append(np.bincount(found, slope[sentence_at], len(kept)) + penalty, (slope - pull[owner] * sigmoid(bias)).sum())
         moment = 0.9 * moment + 0.1 * gradient
         speed = 0.99 * speed + 0.01 * gradient**2
         move = 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
@@ -137,10 +143,10 @@ def score_toxicity(
                 buckets, first, rows, start, end = sentence_features(own, offsets[a : b + 1] - offsets[a], powers)
                 if not len(first):
                     continue
-                sentence = bias + np.add.reduceat(weights[buckets].sum(axis=1), first)
+                found = evidence(bias + np.add.reduceat(weights[buckets].sum(axis=1, dtype=np.float64), first), bias)
                 owner = np.repeat(np.arange(b - a), np.diff(rows))
-                scores[a:b] = -np.expm1(-np.bincount(owner, softplus(sentence), b - a))
-                for s in np.flatnonzero(sentence >= 0):
+                scores[a:b] = -np.expm1(-np.bincount(owner, found, b - a))
+                for s in np.flatnonzero(found >= np.log(2)):
                     offending[a + owner[s]].append(own[start[s] : end[s]].tobytes().decode("utf-8", "replace"))
             columns = [batch.column(0), pa.array(scores), pa.array(offending, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])

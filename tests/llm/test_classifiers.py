@@ -41,6 +41,15 @@ def test_toxicity_finds_documents_and_sentences(tables):
     assert none.where("score >= 0.5").count() == 0 and none.count() == len(rows)
 
 
+def test_long_clean_text_is_not_toxic(spark, tables):
+    docs, labels, _ = tables
+    long = ". ".join([" ".join(WORDS["aa"])] * 50_000)
+    more = docs.union(spark.createDataFrame([(1000, long, "aa", "src"), (1001, long + ". grumbl123 you", "aa", "src")], docs.schema))
+    clean, toxic = toxicity.score_toxicity(more, labels).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert clean.score == 0 and not clean.offending
+    assert toxic.score >= 0.5 and len(toxic.offending) == 1
+
+
 def test_language_of_unseen_documents(tables):
     docs, _, rows = tables
     got = {r.doc_id: r for r in language.identify(docs, docs.where("doc_id < 300")).collect()}
