@@ -4,7 +4,8 @@ Three patterns are strong enough alone: assignments to password-like names, acce
 and long hexadecimal strings. Other parts of a credential say little by themselves: a long mixed
 token, or an address of a service. They are linked by an interval join: parts whose positions fall
 within ``scope`` characters of each other belong together, and a weak part is reported only where
-its complement stands in the same scope.
+its complement stands in the same scope. A token and the address of its service complete each other;
+the path of an address is no token beside it.
 """
 
 from __future__ import annotations
@@ -43,17 +44,25 @@ def near(a: np.ndarray, b: np.ndarray, scope: int) -> np.ndarray:
     return (before > 0) & (furthest[np.maximum(before, 1) - 1] + scope >= a[:, 0])
 
 
+def beside(text: str, mixed: np.ndarray, endpoint: np.ndarray) -> np.ndarray:
+    """The tokens outside all addresses, and those that an address holds as a password or as the value of a parameter."""
+    inside = near(mixed, endpoint, -1)
+    own = [not i or text[s - 1 : s] == "=" or text[e : e + 1] == "@" for i, (s, e) in zip(inside.tolist(), mixed.tolist())]
+    return mixed[np.array(own, bool)]
+
+
 def find_spans(text: str, base: list[re.Pattern], weak: list[re.Pattern], scope: int) -> list[tuple[int, int, str]]:
     """(start, position of the kind, end) of every credential part to report, in order."""
     found = []
     for n, (pattern, (_, _, group, least)) in enumerate(zip(base, BASE.values())):
         found += [(m.start(), n, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    if found:
-        strong = np.array([(s, e) for s, _, e in sorted(found)])
-        mixed, endpoint = (np.array([m.span() for m in p.finditer(text)]).reshape(-1, 2) for p in weak)
-        ids = np.array([(s, e) for s, n, e in sorted(found) if n == 1]).reshape(-1, 2)
-        for n, spans, other in ((3, mixed, ids), (4, endpoint, strong)):
+    mixed, endpoint = (np.array([m.span() for m in p.finditer(text)], np.int64).reshape(-1, 2) for p in weak)
+    if len(mixed) or len(endpoint):
+        strong, ids = (np.array([(s, e) for s, n, e in sorted(found) if n in kinds], np.int64).reshape(-1, 2) for kinds in ((0, 1, 2), (1,)))
+        tokens = beside(text, mixed, endpoint)
+        for n, spans, other in ((3, mixed, ids), (3, tokens, endpoint), (4, endpoint, strong), (4, endpoint, tokens)):
             found += [(int(s), n, int(e)) for s, e in spans[near(spans, other, scope)]]
+        found = list(set(found))
     return sorted(found)
 
 

@@ -187,6 +187,20 @@ def test_secrets_found_and_masked(spark):
     assert rows[0].masked == "é #' and api-key: x" and rows[6].masked is None and rows[3].masked == texts[3]
 
 
+def test_tokens_and_addresses_complete_each_other(spark):
+    token, url = "aB3" * 12, "https://db.example.org/x"
+    texts = [
+        f"{url} with {token}", f"{token} for {url}", f"password=hunter22 {token} {url}", f"{token} {'far ' * 60}{url}",
+        f"see https://example.org/{token}/{token} only", f"postgres://me:{token}@db.example.org/x", f"{url} only",
+    ]
+    rows = secret_scan.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    spans = [[(s.kind, texts[i][s.start : s.end]) for s in r.spans] for i, r in enumerate(rows)]
+    assert spans == [
+        [("endpoint", url), ("mixed", token)], [("mixed", token), ("endpoint", url)], [("assign", "password=hunter22"), ("mixed", token), ("endpoint", url)],
+        [], [], [("endpoint", texts[5]), ("mixed", token)], [],
+    ]
+
+
 @pytest.mark.parametrize("segment_bytes", [97, 8192])
 def test_archives_round_trip(spark, tmp_path, segment_bytes):
     pages = [(5, "u5", "<p>same</p>"), (2, "u2", "<p>same</p>"), (9, "u\n9", "x" * 9000 + "\r\n\r\nWARC/1.1\r\n"), (7, None, None), (8, "u8", ""), (2, "u2", "<p>same</p>")]
