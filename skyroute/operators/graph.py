@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -155,3 +155,28 @@ def hub_rank(legs: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_ev
             state = new
     total = F.broadcast(state.agg(F.sum("x").alias("_total")))
     return state.crossJoin(total).select(F.col("src").alias("code"), (F.col("x") / F.col("_total")).alias("rank"))
+
+
+def core_numbers(legs: DataFrame) -> DataFrame:
+    """(code, neighbours, core_number): how deep in the network each airport lies.
+
+    Every airport starts with its number of neighbours. In each round it takes the largest k for which k
+    neighbours hold at least k, until no number falls; these are then the core numbers. Neighbours'
+    numbers are counted before they are compared, so a hub costs as many rows as it sees different numbers.
+    """
+    edges = weighted_edges(legs)
+    edges = _checkpoint(edges.select("src", "dst").union(edges.select("dst", "src")).distinct())
+    links = edges.where("src != dst")
+    neighbours = edges.groupBy(F.col("src").alias("code")).agg(F.count_if(F.col("src") != F.col("dst")).alias("neighbours"))
+    state = _checkpoint(neighbours.withColumn("core", F.col("neighbours")))
+    falling = Window.partitionBy("code").orderBy(F.col("core").desc())
+    total = None
+    while True:
+        now = state.agg(F.sum("core")).first()[0]
+        if now == total:
+            return state.select("code", "neighbours", F.col("core").cast("int").alias("core_number"))
+        total = now
+        seen = links.join(state.select(F.col("code").alias("dst"), "core"), "dst").groupBy(F.col("src").alias("code"), "core").count()
+        holding = seen.withColumn("n", F.sum("count").over(falling))
+        best = holding.groupBy("code").agg(F.max(F.least("core", "n")).alias("_core"))
+        state = _checkpoint(state.join(best, "code", "left").select("code", "neighbours", F.coalesce("_core", F.lit(0)).alias("core")))

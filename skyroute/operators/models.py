@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from . import movements
 from .filters import flown
 
 RISK_FEATURES = ["op_carrier", "fl_month", "origin", "dest"]
@@ -128,3 +129,41 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
         "FL_DATE", "op_carrier", "OP_CARRIER_FL_NUM", "origin", "dest", "round_trip_id", "LOAD_TS",
         "split", "arr_delay", F.col("prediction").alias("predicted_arr_delay"),
     )
+
+
+#: Minutes between the aircraft's arrival and the planned departure below which it leaves ever later.
+TURNAROUND_KNOTS = (-120, -60, -30, 0, 15, 30, 45, 60, 90)
+LONGEST_DELAY = 1440
+
+
+def turnaround_features(pairs: DataFrame) -> DataFrame:
+    """What is known of a leg before it leaves: how late its aircraft came in, and the time left then.
+
+    ``pairs`` are handovers. Legs whose own or inbound delay exceeds a day either way are left out.
+    """
+    time_left = movements.minutes_between(F.col("inbound.ACTUAL_ARR"), F.col("SCHED_DEP")).cast("double")
+    rows = pairs.select(
+        F.col("LEG_ID").alias("leg_id"), "SCHED_DEP", movements.departure_delay().alias("dep_delay_min"),
+        movements.arrival_delay("inbound.").cast("double").alias("late_in"), time_left.alias("time_left"),
+        F.hour("SCHED_DEP").cast("double").alias("hour"))
+    rows = rows.where((F.abs("dep_delay_min") <= LONGEST_DELAY) & (F.abs("late_in") <= LONGEST_DELAY))
+    short = {f"short_{i}": F.greatest(F.lit(float(k)) - F.col("time_left"), F.lit(0.0)) for i, k in enumerate(TURNAROUND_KNOTS)}
+    return rows.withColumns(short)
+
+
+def departure_delay_forecast(pairs: DataFrame, judged_from: str = "2019-03-01", reg_param: float = 0.1) -> DataFrame:
+    """(leg_id, dep_delay_min, predicted_min) of the legs due to leave from ``judged_from`` on.
+
+    A ridge regression fitted to the earlier legs. Missing turnaround time enters as one term per knot, so
+    the forecast bends where an aircraft gets too late to be turned round in time. The fit takes one pass
+    over the legs. Without earlier legs every forecast is 0.
+    """
+    rows = config.save_scratch(turnaround_features(pairs), "turnarounds")
+    cut = F.lit(judged_from).cast("timestamp_ntz")
+    earlier, judged = rows.where(F.col("SCHED_DEP") < cut), rows.where(F.col("SCHED_DEP") >= cut)
+    if earlier.isEmpty():
+        return judged.select("leg_id", "dep_delay_min", F.lit(0.0).alias("predicted_min"))
+    names = ["late_in", "hour", *(f"short_{i}" for i in range(len(TURNAROUND_KNOTS)))]
+    assemble = VectorAssembler(inputCols=names, outputCol="features")
+    learner = LinearRegression(labelCol="dep_delay_min", predictionCol="predicted_min", regParam=reg_param, solver="normal")
+    return learner.fit(assemble.transform(earlier)).transform(assemble.transform(judged)).select("leg_id", "dep_delay_min", "predicted_min")

@@ -7,9 +7,10 @@ the route-level results are small and are joined to each other, never to the leg
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import save_scratch
 from .features import itinerary_revenue, round_trip_id
 from .filters import filter_round_trip_tickets, flown
 
@@ -300,3 +301,56 @@ def route_summary_with_airports(summary: DataFrame, airports: DataFrame) -> Data
     return summary.join(a, "code_a", "left").join(b, "code_b", "left").select(
         *SUMMARY_COLUMNS, "code_a", "code_b", "airport_a", "city_a", "airport_b", "city_b"
     )
+
+
+def carrier_entry_exit(engineered: DataFrame, tickets: DataFrame, keys: tuple[str, str] = ("fl_year", "fl_quarter")) -> DataFrame:
+    """Routes that a carrier flies in one quarter but not in the one before or after it.
+
+    Quarters without flown legs are passed over. Both tables carry ``keys``. The row has the carrier's
+    legs in the quarter it flew, and the route's round trips and revenue of all carriers.
+    """
+    by_carrier = flown(engineered).groupBy(*keys, "OP_CARRIER", "round_trip_id", "leg_dir").agg(F.count(F.lit(1)).alias("legs"))
+    by_carrier = save_scratch(by_carrier, "carrier-routes")
+    # One row per quarter.
+    in_order = Window.orderBy(*keys)
+    quarters = by_carrier.select(*keys).distinct().select(
+        *keys, F.row_number().over(in_order).alias("_n"), F.struct(*keys).alias("_this"),
+        F.lag(F.struct(*keys)).over(in_order).alias("_previous"), F.lead(F.struct(*keys)).over(in_order).alias("_next"))
+    flew = by_carrier.groupBy(*keys, "OP_CARRIER", "round_trip_id").agg(F.sum("legs").alias("legs"))
+    flew = flew.join(F.broadcast(quarters), list(keys))
+    history = Window.partitionBy("OP_CARRIER", "round_trip_id").orderBy("_n")
+    change = lambda name, start, end: F.struct(F.lit(name).alias("change"), F.col(start).alias("from"), F.col(end).alias("to"))
+    started = F.coalesce(F.lag("_n").over(history) != F.col("_n") - 1, F.lit(True)) & F.col("_previous").isNotNull()
+    stopped = F.coalesce(F.lead("_n").over(history) != F.col("_n") + 1, F.lit(True)) & F.col("_next").isNotNull()
+    changes = F.array(F.when(started, change("started", "_previous", "_this")), F.when(stopped, change("stopped", "_this", "_next")))
+    flew = flew.withColumn("_changes", changes).select("*", F.explode(F.filter("_changes", lambda c: c.isNotNull())).alias("_change"))
+    by_direction = by_carrier.groupBy(*keys, "round_trip_id", "leg_dir").agg(F.sum("legs").alias("legs"))
+    trips = by_direction.groupBy(*keys, "round_trip_id").agg(F.min("legs").alias("completed_round_trips"))
+    route = [*keys, "round_trip_id"]
+    found = flew.join(trips, route).join(route_revenue(tickets, keys), route, "left")
+    year, quarter = keys
+    return found.select(
+        F.col(f"_change.from.{year}").alias("from_year"), F.col(f"_change.from.{quarter}").alias("from_quarter"),
+        F.col(f"_change.to.{year}").alias("to_year"), F.col(f"_change.to.{quarter}").alias("to_quarter"),
+        F.col("OP_CARRIER").alias("op_carrier"), "round_trip_id", "_change.change", "legs", "completed_round_trips", "total_revenue")
+
+
+def resolve_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airport behind each code in use: the id most often used with it, and that id's listing.
+
+    Ties go to the smallest id. Legs are counted per pair of codes and ids before they are split into
+    their two ends. ``status`` tells whether the listing has the same code, another, none, or is missing.
+    """
+    ends = flights.groupBy("ORIGIN", "ORIGIN_AIRPORT_ID", "DEST", "DEST_AIRPORT_ID").agg(F.count(F.lit(1)).alias("uses"))
+    end = lambda code, airport: F.struct(F.col(code).alias("code"), F.col(airport).alias("airport_id"))
+    uses = ends.select(F.explode(F.array(end("ORIGIN", "ORIGIN_AIRPORT_ID"), end("DEST", "DEST_AIRPORT_ID"))).alias("end"), "uses")
+    uses = uses.select("end.*", "uses").where("code != 'NAN'").groupBy("code", "airport_id").agg(F.sum("uses").alias("uses"))
+    order = F.when(F.col("airport_id").isNotNull(), F.struct(F.col("uses"), -F.col("airport_id")))
+    codes = uses.groupBy("code").agg(F.sum("uses").alias("uses"), F.max_by("airport_id", order).alias("airport_id"))
+    listed = airports.select(
+        F.col("AIRPORT_ID").alias("airport_id"), F.col("AIRPORT").alias("airport"), F.col("CITY").alias("city"), F.col("TYPE").alias("type"),
+        F.nullif("IATA_CODE", F.lit("NAN")).alias("listed_code"), F.lit(True).alias("_listed"))
+    status = (F.when(F.col("_listed").isNull(), "unlisted").when(F.col("listed_code").isNull(), "no code")
+              .when(F.col("listed_code") == F.col("code"), "same").otherwise("different"))
+    return codes.join(listed, "airport_id", "left").select(
+        "code", "uses", "airport_id", "airport", "city", "type", "listed_code", status.alias("status"))

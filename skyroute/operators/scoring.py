@@ -8,7 +8,7 @@ only over those k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCORED_METRICS = ["operating_profit", "completed_round_trips", "on_time_arr_rate"]
@@ -23,22 +23,25 @@ def metric_moments(summary: DataFrame, metrics: list[str] = SCORED_METRICS) -> D
     return summary.agg(*aggs)
 
 
+def z_score(value: Column, mean: Column, deviation: Column) -> Column:
+    """Distance from the mean in standard deviations; 0.0 when the deviation is 0 or undefined."""
+    # NaN counts as greater than infinity.
+    defined = (deviation > 0) & (deviation < F.lit(float("inf")))
+    return F.when(defined, (value - mean) / deviation).otherwise(F.lit(0.0))
+
+
+def weighted_score(weights: tuple[float, float, float]) -> Column:
+    """Sum of the metrics' z-scores, each by its weight."""
+    terms = [F.lit(float(w)) * F.col(f"{m}_z") for w, m in zip(weights, SCORED_METRICS)]
+    return terms[0] + terms[1] + terms[2]
+
+
 def route_scores(summary: DataFrame, weights: tuple[float, float, float] = DEFAULT_WEIGHTS) -> DataFrame:
     """Summary plus one z-score per metric (0.0 when the deviation is 0 or undefined) and score."""
     moments = F.broadcast(metric_moments(summary))
     joined = summary.crossJoin(moments)
-    z = {}
-    for m in SCORED_METRICS:
-        sd, mu = F.col(f"{m}_std"), F.col(f"{m}_mean")
-        z[f"{m}_z"] = F.when(sd > 0, (F.col(m) - mu) / sd).otherwise(F.lit(0.0))
-    scored = joined.withColumns(z)
-    w_profit, w_trips, w_punct = weights
-    score = (
-        F.lit(float(w_profit)) * F.col("operating_profit_z")
-        + F.lit(float(w_trips)) * F.col("completed_round_trips_z")
-        + F.lit(float(w_punct)) * F.col("on_time_arr_rate_z")
-    )
-    return scored.select(*summary.columns, *z.keys(), score.alias("score"))
+    z = {f"{m}_z": z_score(F.col(m), F.col(f"{m}_mean"), F.col(f"{m}_std")) for m in SCORED_METRICS}
+    return joined.withColumns(z).select(*summary.columns, *z, weighted_score(weights).alias("score"))
 
 
 def top_k(df: DataFrame, by: str, k: int, tie: str = "round_trip_id") -> DataFrame:

@@ -21,7 +21,7 @@ from ..functions.parse import (
     to_whole,
     truncate_flag,
 )
-from ..operators import cleaning, features, filters, quality, routes, scoring
+from ..operators import cleaning, fares, features, filters, quality, routes, scoring
 from ..sources import sinks, tables
 
 
@@ -307,8 +307,8 @@ def route_summary_with_airports(spark: SparkSession, source_dir: str) -> DataFra
     return routes.route_summary_with_airports(summary, _airports(spark, source_dir))
 
 
-def route_summary_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Route summary of every calendar quarter that has flown legs."""
+def _all_quarters(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Engineered legs and cleaned tickets of every readable date, with fl_year and fl_quarter."""
     legs = cleaning.clean_flights_all_dates(_raw(spark, source_dir, "flights")).where(F.col("FL_DATE").isNotNull())
     legs = features.engineer_flights(legs).withColumns(
         {"fl_year": F.year("FL_DATE").cast("long"), "fl_quarter": F.quarter("FL_DATE").cast("long")}
@@ -317,7 +317,27 @@ def route_summary_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     tix = tix.where(F.col("YEAR").isNotNull() & F.col("QUARTER").isNotNull()).withColumns(
         {"fl_year": F.col("YEAR"), "fl_quarter": F.col("QUARTER")}
     )
-    return routes.route_summary(legs, tix, 0.0, keys=("fl_year", "fl_quarter"))
+    return legs, tix
+
+
+def route_summary_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route summary of every calendar quarter that has flown legs."""
+    return routes.route_summary(*_all_quarters(spark, source_dir), 0.0, keys=("fl_year", "fl_quarter"))
+
+
+def carrier_route_entry_exit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes that a carrier started or stopped flying from one quarter to the next."""
+    return routes.carrier_entry_exit(*_all_quarters(spark, source_dir))
+
+
+def fare_outliers(spark: SparkSession, source_dir: str, k: float = 3.0) -> DataFrame:
+    """Round-trip itineraries whose fare lies far outside what their route costs."""
+    return fares.fare_outliers(_tickets(spark, source_dir), k)
+
+
+def airport_code_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airport behind every code that the flights use, found through airport ids."""
+    return routes.resolve_airport_codes(_flights(spark, source_dir), _airports(spark, source_dir))
 
 
 # ---------------------------------------------------------------- scoring and ranking
@@ -354,6 +374,12 @@ def recommended_routes(spark: SparkSession, source_dir: str, k: int = 5, output_
     return _save(spark, scoring.recommended_routes(scored, k), f"{out}/recommended_routes")
 
 
+def recommendation_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each route would be recommended if the quarter's legs and tickets were drawn again."""
+    from ..operators import resampling
+    return resampling.recommendation_confidence(_engineered(spark, source_dir), _tickets(spark, source_dir))
+
+
 def breakeven_top5(spark: SparkSession, source_dir: str, aircraft_cost: float = 0.0,
                    output_dir: str | None = None) -> DataFrame:
     top = scoring.recommended_routes(scoring.route_scores(_route_table(spark, source_dir)), 5)
@@ -454,6 +480,11 @@ def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.hub_rank(_flights(spark, source_dir))
 
 
+def airport_core_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ..operators import graph
+    return graph.core_numbers(_flights(spark, source_dir))
+
+
 def cancellation_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators import models
     return models.cancellation_risk_scores(_flights(spark, source_dir))

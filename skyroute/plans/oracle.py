@@ -1,7 +1,8 @@
 """DuckDB SQL stating what each exactly-defined job returns, for testing the Spark jobs.
 
-Each ``sql/<job>.sql`` file is one SELECT over the cleaning CTEs in ``sql/_prelude.sql``; the
-CTEs read views named like the landed tables (flights, tickets, airports).
+Each ``sql/<job>.sql`` file is one SELECT over the cleaning CTEs in ``sql/_prelude.sql`` and
+``sql/_movements.sql``; the CTEs read views named like the landed tables (flights, tickets, airports,
+leg_times).
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 def job_sql(name: str) -> str:
     """Full statement for one job: the cleaning CTEs followed by the job's SELECT."""
-    prelude = (SQL_DIR / "_prelude.sql").read_text()
-    return prelude + (SQL_DIR / f"{name}.sql").read_text()
+    return "".join((SQL_DIR / f"{part}.sql").read_text() for part in ("_prelude", "_movements", name))
 
 
 def all_sql() -> dict[str, str]:

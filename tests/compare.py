@@ -23,7 +23,7 @@ def normalize_rows(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def duckdb_rows(sql: str, source_dir: str, tables=("flights", "tickets", "airports", "column_types")):
+def duckdb_rows(sql: str, source_dir: str, tables=("flights", "tickets", "airports", "column_types", "leg_times")):
     """Rows and column names of ``sql`` run in DuckDB over views of the landed Parquet tables."""
     import duckdb
 

@@ -2,15 +2,16 @@
 
 import pytest
 
-from skyroute.plans import batch, jobs, oracle
+from skyroute.plans import batch, jobs, movements, oracle
 from tests import compare
 
 # Jobs whose reference SQL describes them directly; the stream and saved-summary jobs are
 # compared in their own tests, since they need landed or saved input first.
 DIRECT = {
-    name: getattr(jobs, name)
+    name: getattr(module, name)
+    for module in (jobs, movements)
     for name in oracle.all_sql()
-    if hasattr(jobs, name)
+    if hasattr(module, name)
 }
 DIRECT["route_analysis_batch"] = batch.route_analysis_batch
 DIRECT["quarter_review_notebook"] = lambda spark, d: batch.quarter_review(spark, d, display=lambda t, df: None)
