@@ -63,6 +63,8 @@ def cancellation_risk_scores(flights: DataFrame, reg_param: float = 1e-4) -> Dat
     # One row per feature combination and label: small, and read by every optimiser pass.
     config.ensure_checkpoint_dir(flights.sparkSession)
     grouped = grouped.checkpoint(eager=True)
+    if grouped.isEmpty():
+        return grouped.selectExpr("op_carrier", "cast(fl_month as int) fl_month", "origin", "cast(weight as long) legs", "label p_cancel")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=reg_param, maxIter=200)
     encoded = Pipeline(stages=_encoder(RISK_FEATURES)).fit(grouped).transform(grouped)
@@ -106,7 +108,7 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
     mean delay and their number as its weight, which has the same solution as fitting single legs.
     The ridge strength is chosen among ``reg_params`` by the error on a validation part of the training
     legs, so weak features shrink toward the mean delay instead of overfitting; the 'test' legs
-    measure held-out error.
+    measure held-out error. Without training legs every prediction is 0.
     """
     legs = delay_features(engineered)
     features = [*DELAY_CATEGORICAL, *DELAY_NUMERIC]
@@ -114,6 +116,9 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
         F.avg("arr_delay").alias("arr_delay"), F.count(F.lit(1)).cast("double").alias("weight"))
     config.ensure_checkpoint_dir(engineered.sparkSession)
     grouped = grouped.checkpoint(eager=True)
+    result = ["FL_DATE", "op_carrier", "OP_CARRIER_FL_NUM", "origin", "dest", "round_trip_id", "LOAD_TS", "split", "arr_delay"]
+    if grouped.isEmpty():
+        return legs.select(*result, F.lit(0.0).alias("predicted_arr_delay"))
     encoder = Pipeline(stages=_encoder(DELAY_CATEGORICAL, DELAY_NUMERIC)).fit(grouped)
     rows = encoder.transform(grouped).select("features", "arr_delay", "weight", "validates")
     evaluator = RegressionEvaluator(labelCol="arr_delay", weightCol="weight", metricName="rmse")
@@ -124,11 +129,10 @@ def arrival_delay_model(engineered: DataFrame, reg_params: tuple[float, ...] = (
     def error(strength: float) -> float:
         return evaluator.evaluate(fit(rows.where("not validates"), strength).transform(rows.where("validates")))
 
-    model = fit(rows, min(reg_params, key=error))
-    return model.transform(encoder.transform(legs)).select(
-        "FL_DATE", "op_carrier", "OP_CARRIER_FL_NUM", "origin", "dest", "round_trip_id", "LOAD_TS",
-        "split", "arr_delay", F.col("prediction").alias("predicted_arr_delay"),
-    )
+    # With too few legs to validate a choice, the strongest ridge stays nearest to the mean.
+    choosable = rows.select("validates").distinct().count() == 2
+    model = fit(rows, min(reg_params, key=error) if choosable else max(reg_params))
+    return model.transform(encoder.transform(legs)).select(*result, F.col("prediction").alias("predicted_arr_delay"))
 
 
 #: Minutes between the aircraft's arrival and the planned departure below which it leaves ever later.

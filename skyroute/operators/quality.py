@@ -74,19 +74,25 @@ def check_iata_format(df: DataFrame, col: str = "IATA_CODE") -> DataFrame:
     return df.where(~ok).select(F.col(col).alias("value"), F.lit("bad_iata").alias("issue"))
 
 
+def _not_binary(value: Column) -> Column:
+    return ~F.coalesce(value.isin(0.0, 1.0), F.lit(False))
+
+
+def _outside(value: Column, lower: float, upper: float) -> Column:
+    return ((value < lower) | (value > upper)) & ~F.isnan(value)
+
+
 def check_cancelled_binary(df: DataFrame, col: str = "CANCELLED") -> DataFrame:
     """Rows whose cancellation value is not exactly 0 or 1, missing and junk included."""
     x = to_double(F.col(col).cast("string"))
-    ok = F.coalesce(x.isin(0.0, 1.0), F.lit(False))
-    return df.where(~ok).select(x.alias("value"), F.lit("cancelled_not_binary").alias("issue"))
+    return df.where(_not_binary(x)).select(x.alias("value"), F.lit("cancelled_not_binary").alias("issue"))
 
 
 def check_occupancy_bounds(df: DataFrame, col: str = "OCCUPANCY_RATE", lower: float = 0.0,
                            upper: float = 1.2) -> DataFrame:
     """Rows with an occupancy rate outside [lower, upper]; missing values pass."""
     c = F.col(col)
-    bad = ((c < lower) | (c > upper)) & ~F.isnan(c)
-    return df.where(bad).select(c.alias("value"), F.lit("occupancy_out_of_bounds").alias("issue"))
+    return df.where(_outside(c, lower, upper)).select(c.alias("value"), F.lit("occupancy_out_of_bounds").alias("issue"))
 
 
 def join_cardinality(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
@@ -122,17 +128,31 @@ def value_text(c: Column) -> Column:
     return F.when(text.contains("E"), plain).otherwise(text)
 
 
+def _value_findings(flights: DataFrame, lower: float, upper: float) -> DataFrame:
+    """(value, issue) of ``check_cancelled_binary`` and ``check_occupancy_bounds`` in one scan of two columns."""
+    checks = []
+    if "CANCELLED" in flights.columns:
+        cancelled = to_double(F.col("CANCELLED").cast("string"))
+        checks.append((_not_binary(cancelled), cancelled, "cancelled_not_binary"))
+    if "OCCUPANCY_RATE" in flights.columns:
+        rate = F.col("OCCUPANCY_RATE")
+        checks.append((_outside(rate, lower, upper), rate, "occupancy_out_of_bounds"))
+    found = [F.when(bad, F.struct(value_text(value).alias("value"), F.lit(issue).alias("issue"))) for bad, value, issue in checks]
+    rows = flights.where(reduce(lambda a, b: a | b, [bad for bad, _, _ in checks], F.lit(False)))
+    none = F.array().cast("array<struct<value:string,issue:string>>")
+    return rows.select(F.inline(F.filter(F.array(*found) if found else none, lambda f: f.isNotNull())))
+
+
 def issue_log(flights: DataFrame, airports: DataFrame, occupancy_lower: float = 0.0,
               occupancy_upper: float = 1.2) -> DataFrame:
-    """Union of the checks over cleaned flights and airports with one fixed schema."""
-    parts = [check_nulls(flights), check_duplicates(airports, ["IATA_CODE"])]
+    """Union of the checks over cleaned flights and airports with one fixed schema.
+
+    Flights are read twice: whole for the missing values, and two columns for the values out of range.
+    """
+    parts = [check_nulls(flights), check_duplicates(airports, ["IATA_CODE"]),
+             _value_findings(flights, occupancy_lower, occupancy_upper)]
     if "IATA_CODE" in airports.columns:
         parts.append(check_iata_format(airports))
-    if "CANCELLED" in flights.columns:
-        parts.append(check_cancelled_binary(flights).withColumn("value", value_text(F.col("value"))))
-    if "OCCUPANCY_RATE" in flights.columns:
-        occ = check_occupancy_bounds(flights, lower=occupancy_lower, upper=occupancy_upper)
-        parts.append(occ.withColumn("value", value_text(F.col("value"))))
     log = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return log.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ISSUE_LOG_SCHEMA])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
@@ -155,9 +155,16 @@ def write_flights_by_quarter(spark: SparkSession, source_dir: str, output_dir: s
     dated = cleaning.clean_flights_all_dates(raw).where(F.col("FL_DATE").isNotNull()).withColumns(
         {"fl_year": F.year("FL_DATE"), "fl_quarter": F.quarter("FL_DATE")}
     )
-    (dated.write.mode("overwrite")
+    present = Observation()
+    quarters = F.collect_set(F.struct("fl_year", "fl_quarter")).alias("quarters")
+    (dated.observe(present, quarters).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("fl_year", "fl_quarter")
      .parquet(f"{out}/flights_by_quarter"))
     undated = cleaning.normalize_headers(raw).where(to_timestamp_iso(null_tokens("FL_DATE")).isNull())
     sinks.write_parquet(undated, f"{out}/rejected")
-    return dated.groupBy("fl_year", "fl_quarter").agg(F.count(F.lit(1)).alias("legs"))
+    # Only partition values and row counts of the new files are read; older quarters don't count.
+    written = tables.read_or_empty(spark, f"{out}/flights_by_quarter", dated.schema)
+    this_run = F.lit(False)
+    for year, quarter in present.get["quarters"] or []:
+        this_run = this_run | ((F.col("fl_year") == year) & (F.col("fl_quarter") == quarter))
+    return written.where(this_run).groupBy("fl_year", "fl_quarter").agg(F.count(F.lit(1)).alias("legs"))
