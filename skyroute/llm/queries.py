@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from . import decontaminate, language, near_dedup, neighbours, packing, quality, repeats, secret_scan, toxicity, warc
+from . import common_lines, decontaminate, language, near_dedup, neighbours, packing, quality, repeats, secret_scan, toxicity, warc
 from .samples import fold
 
 
@@ -94,3 +94,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     scored = quality.score_quality(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_score", "meta_score")
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the lines that ten documents or more have."""
+    found = common_lines.drop_common_lines(table(spark, folder, "documents"), common_from=10)
+    return found.select("doc_id", "n_lines", "n_dropped", digest(F.col("kept")).alias("kept_sha256"))
