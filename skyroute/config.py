@@ -63,11 +63,13 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def save_scratch(df: DataFrame, name: str) -> DataFrame:
+def save_scratch(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write an intermediate table to shared storage and read it back.
 
+    With ``partition_by``, later filters on that column read only the files they need.
+
     Later steps start from the files, so a lost executor costs only the work since then.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
