@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from . import common_lines, decontaminate, language, near_dedup, neighbours, packing, quality, repeats, secret_scan, toxicity, warc
+from . import common_lines, decontaminate, language, near_dedup, neighbours, packing, phrases, quality, repeats, secret_scan, toxicity, warc
 from .samples import fold
 
 
@@ -100,3 +100,8 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the lines that ten documents or more have."""
     found = common_lines.drop_common_lines(table(spark, folder, "documents"), common_from=10)
     return found.select("doc_id", "n_lines", "n_dropped", digest(F.col("kept")).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), longest=3, threshold=10, limit=2000)
