@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from . import common_lines, decontaminate, language, near_dedup, neighbours, packing, phrases, quality, repeats, secret_scan, toxicity, warc
+from . import common_lines, decontaminate, language, near_dedup, neighbours, packing, phrases, quality, repeats, secret_scan, spelling, toxicity, warc
 from .samples import fold
 
 
@@ -105,3 +105,8 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language."""
     return phrases.collocations(table(spark, folder, "documents"), longest=3, threshold=10, limit=2000)
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual forms of all words of seven letters or more, with one word in 31 a document misspelled."""
+    return spelling.spelling_variants(table(spark, folder, "documents"), min_length=7, min_count=2, slip=31)
