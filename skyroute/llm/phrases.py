@@ -35,7 +35,7 @@ COUNTERS = 250_000
 SEEN_BITS = 27
 
 #: n-grams a task gathers before it adds up equal ones.
-GATHER = 4_000_000
+GATHER = 1_000_000
 
 
 def seen(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -109,13 +109,18 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def partial_counts(length: int, frequent: list[np.ndarray], part_bits: int) -> Callable:
-    """Map task: (part, gram, n) of the n-grams of one length, equal ones added up as far as they meet."""
+    """Map task: (part, grams, counts) of the n-grams of one length, equal ones added up as far as they meet.
+
+    A row holds all hashes of a part that were gathered together, 8 bytes each, and their counts in 4 bytes.
+    """
 
     def rows(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(gathered)
-        keys, n = np.unique(keys, return_counts=True)
+        keys, n = np.unique(np.concatenate(gathered), return_counts=True)
         part = (keys >> np.uint64(64 - part_bits)) if part_bits else np.zeros(len(keys), np.uint64)
-        return pa.record_batch([part.astype(np.int32), keys.view(np.int64), n.astype(np.int64)], ["part", "gram", "n"])
+        found, first = np.unique(part, return_index=True)
+        pieces = list(zip(first, [*first[1:], len(keys)]))
+        grams, counts = ([x[a:b].tobytes() for a, b in pieces] for x in (keys, n.astype(np.uint32)))
+        return pa.record_batch([found.astype(np.int32), pa.array(grams, pa.binary()), pa.array(counts, pa.binary())], ["part", "grams", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers().to(length + 1)
@@ -170,11 +175,12 @@ def survivors(threshold: int, mass: np.ndarray) -> Callable:
             summary.merge(*(np.concatenate(side) for side in zip(*gathered)))
 
         for batch in batches:
-            gathered.append((batch["gram"].to_numpy().view(np.uint64), batch["n"].to_numpy()))
-            size += batch.num_rows
-            if size >= summary.capacity:
-                merge()
-                gathered, size = [], 0
+            for grams, counts in zip(batch["grams"], batch["counts"]):
+                gathered.append((np.frombuffer(grams.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)))
+                size += len(gathered[-1][0])
+                if size >= summary.capacity:
+                    merge()
+                    gathered, size = [], 0
         if gathered:
             merge()
         yield pa.record_batch([summary.reaching(threshold).view(np.int64)], ["gram"])
@@ -201,22 +207,29 @@ def exact_counts(longest: int, frequent) -> Callable:
         text = LOWER[data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]]
         return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)])
 
+    def rows(lang: str, data: np.ndarray, gathered: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        for size, parts in gathered.items():
+            keys, starts, ends = (np.concatenate(side) for side in zip(*parts))
+            _, at, n = np.unique(keys, return_index=True, return_counts=True)
+            same = [lang] * len(at), [size] * len(at)
+            yield pa.record_batch(
+                [pa.array(same[0], pa.string()), phrases(data, starts[at], ends[at]).cast(pa.string()), pa.array(same[1], pa.int32()), n.astype(np.int64)],
+                ["lang", "phrase", "size", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers().to(longest + 1)
         for whole in batches:
             for lang in set(whole["lang"].to_pylist()):
                 batch = whole.filter(pa.compute.equal(whole["lang"], lang))
                 data, _ = column_bytes(batch["text"])
-                gathered = {n: [] for n in range(1, longest + 1)}
-                for n, *found in ngrams(batch, longest, frequent.value, powers):
-                    gathered[n].append(found)
-                for size, parts in gathered.items():
-                    if parts:
-                        keys, starts, ends = (np.concatenate(side) for side in zip(*parts))
-                        _, at, n = np.unique(keys, return_index=True, return_counts=True)
-                        yield pa.record_batch(
-                            [pa.array([lang] * len(at), pa.string()), phrases(data, starts[at], ends[at]).cast(pa.string()), pa.array([size] * len(at), pa.int32()), n.astype(np.int64)],
-                            ["lang", "phrase", "size", "n"])
+                gathered, held = {}, 0
+                for size, *found in ngrams(batch, longest, frequent.value, powers):
+                    gathered.setdefault(size, []).append(found)
+                    held += len(found[0])
+                    if held >= GATHER:
+                        yield from rows(lang, data, gathered)
+                        gathered, held = {}, 0
+                yield from rows(lang, data, gathered)
 
     return run
 
@@ -232,7 +245,7 @@ def frequent_phrases(docs: DataFrame, *, longest: int = 3, threshold: int = 10)
     frequent = []
     for length in range(1, longest + 1):
         part_bits = min(SLOT_BITS, (int(slots[length].sum()) // (threshold * COUNTERS)).bit_length())
-        partial = docs.mapInArrow(partial_counts(length, frequent, part_bits), "part int, gram long, n long")
+        partial = docs.mapInArrow(partial_counts(length, frequent, part_bits), "part int, grams binary, counts binary")
         of_part = slots[length].reshape(1 << part_bits, -1).sum(1)
         frequent.append(as_bits(partial.groupBy("part").applyInArrow(survivors(threshold, of_part), "gram long")))
     sets = docs.sparkSession.sparkContext.broadcast(frequent)
