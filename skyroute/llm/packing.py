@@ -14,7 +14,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,27 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=END_OF_TEXT)
 
 
+def text_encoder(ranks: bytes, definition: bytes) -> Callable[[str], list[int]]:
+    """Token ids of a text, from the two files of one vocabulary.
+
+    The fast tokenizer gives up on very long runs of white space; such texts go to the slower one.
+    """
+    fast, slow = encoder(ranks), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal slow
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            if slow is None:
+                from tokenizers import Tokenizer
+
+                slow = Tokenizer.from_buffer(definition)
+            return slow.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(
     docs: DataFrame,
     *,
@@ -53,8 +74,11 @@ def token_pieces(
     ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers. The vocabulary is
     ``byte_bpe_50k`` in ``tokenizer_dir`` (default: the environment's TOKENIZER_DIR).
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"):
+        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            files.append(f.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(files)
     fields = [
         docs.schema[key],
         T.StructField("piece", T.IntegerType()),
@@ -64,12 +88,12 @@ def token_pieces(
     ] + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode
+        encode = text_encoder(*vocabulary.value)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
                 rows, pieces = [], []
                 for row, text in enumerate(part.column(1)):
-                    ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<i4")
+                    ids = np.array([*encode(text.as_py() or ""), end_id], "<i4")
                     first = len(ids) % size or size
                     edges = [0, *range(first, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                     for n, (a, b) in enumerate(zip(edges, edges[1:])):
