@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 #: Kinds in reporting order. A match counts only if its value is long enough.
 BASE = {
     "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I, 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", re.A, 0, 20),
-    "hex": (r"[0-9a-f]+", re.A, 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", re.A, 0, 20),
+    "hex": (r"[0-9a-f]{24,}", re.A, 0, 24),
 }
 #: Weak parts: a key-like token of 32 or more mixed characters, and a service address.
 WEAK = {
-    "mixed": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}={0,2}",
+    "mixed": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}={0,2}",
     "endpoint": r"\b(?:https?|s3|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]+",
 }
 KINDS = [*BASE, *WEAK]
