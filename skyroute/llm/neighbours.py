@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product with vantage-point trees, one per shard of the vectors.
 
-Inner products are no distances, so each shard adds one coordinate that gives all its vectors the
+Inner products are no distances, so each tree adds one coordinate that gives all its vectors the
 same length; among those, the nearest in Euclidean distance has the largest inner product with a
-query. A tree splits the vectors of a shard by their distance to a vantage point. The triangle
+query. Distances only rule vectors out; what is kept is decided by the inner products themselves. A tree splits the vectors of a shard by their distance to a vantage point. The triangle
 inequality tells which half cannot hold a neighbour nearer than those found; ``factor`` shrinks the
 margin it leaves. With 1 the search is exact, and smaller factors skip more.
 """
@@ -20,64 +20,100 @@ from pyspark.sql import types as T
 LEAF = 512
 
 
+class Best:
+    """The ``k`` best rows of ``vectors`` found so far for each query: largest inner product, then smallest row."""
+
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.queries, self.vectors, self.k = queries, vectors, k
+        self.score = np.full((len(queries), k), -np.inf)
+        self.row = np.full((len(queries), k), len(vectors))
+
+    def offer(self, q: np.ndarray, rows: np.ndarray) -> None:
+        """Let the queries ``q`` choose among ``rows`` too."""
+        score = np.concatenate((self.score[q], self.queries[q] @ self.vectors[rows].T), axis=1)
+        row = np.concatenate((self.row[q], np.broadcast_to(rows, (len(q), len(rows)))), axis=1)
+        pick = np.argpartition(-score, self.k - 1, axis=1)[:, : self.k]
+        last = np.take_along_axis(score, pick, 1).min(axis=1, keepdims=True)
+        # Where more rows tie at the last place than have room, their order decides.
+        tied = np.flatnonzero((score >= last).sum(axis=1) > self.k)
+        pick[tied] = np.lexsort((row[tied], -score[tied]), axis=1)[:, : self.k]
+        self.score[q], self.row[q] = np.take_along_axis(score, pick, 1), np.take_along_axis(row, pick, 1)
+
+
 class VantageTree:
-    """Search tree over the rows of ``points``."""
+    """Search tree over ``rows`` of the vectors, at ``points`` of the unit sphere."""
 
-    def __init__(self, points: np.ndarray, leaf: int = LEAF) -> None:
-        self.points, self.leaf = points, leaf
+    def __init__(self, rows: np.ndarray, points: np.ndarray, leaf: int = LEAF) -> None:
+        self.rows, self.points, self.leaf = rows, points, leaf
         self.root = self.build(np.arange(len(points)))
 
-    def build(self, rows: np.ndarray) -> tuple:
-        if len(rows) <= self.leaf:
-            return (rows,)
-        spread = self.points[rows] - self.points[rows].mean(axis=0)
-        vantage = rows[np.argmax(np.einsum("ij,ij->i", spread, spread))]
-        away = np.sqrt(np.maximum(0, np.sum((self.points[rows] - self.points[vantage]) ** 2, axis=1)))
+    def build(self, at: np.ndarray) -> tuple:
+        if len(at) <= self.leaf:
+            return (at,)
+        spread = self.points[at] - self.points[at].mean(axis=0)
+        vantage = at[np.argmax(np.einsum("ij,ij->i", spread, spread))]
+        away = np.sqrt(np.sum((self.points[at] - self.points[vantage]) ** 2, axis=1))
         order = np.argsort(away, kind="stable")
-        half = len(rows) // 2
-        return vantage, away[order[half]], self.build(rows[order[:half]]), self.build(rows[order[half:]])
+        half = len(at) // 2
+        return vantage, away[order[half]], self.build(at[order[:half]]), self.build(at[order[half:]])
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and rows of the ``k`` nearest found for each query; row -1 where there are fewer."""
-        best = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-        norms = np.einsum("ij,ij->i", self.points, self.points), np.einsum("ij,ij->i", queries, queries)
+    def search(self, best: Best, queries: np.ndarray, lengths: np.ndarray, factor: float) -> None:
+        """Improve ``best``. ``queries`` are points, ``lengths`` turn the cosine of an angle into a score."""
 
         def visit(node: tuple, q: np.ndarray) -> None:
             if not len(q):
                 return
             if len(node) == 1:
-                rows = node[0]
-                away = norms[1][q, None] + norms[0][rows] - 2 * queries[q] @ self.points[rows].T
-                away = np.concatenate((best[0][q], away), axis=1)
-                found = np.concatenate((best[1][q], np.broadcast_to(rows, (len(q), len(rows)))), axis=1)
-                pick = np.argpartition(away, k - 1, axis=1)[:, :k]
-                best[0][q], best[1][q] = np.take_along_axis(away, pick, 1), np.take_along_axis(found, pick, 1)
+                best.offer(q, self.rows[node[0]])
                 return
             vantage, border, near, far = node
             margin = np.sqrt(np.sum((queries[q] - self.points[vantage]) ** 2, axis=1)) - border
             inside = margin < 0
             visit(near, q[inside])
             visit(far, q[~inside])
-            reach = np.abs(margin) * (1 - 1e-9) <= factor * np.sqrt(np.maximum(0, best[0][q].max(axis=1)))
-            visit(far, q[inside & reach])
-            visit(near, q[~inside & reach])
+            # As far as a row may lie to match the worst one kept, with room for rounding.
+            reach = np.sqrt(np.maximum(0, 2 - 2 * best.score[q].min(axis=1) / lengths[q]) + 1e-12)
+            open_ = np.abs(margin) * (1 - 1e-9) <= factor * reach
+            visit(far, q[inside & open_])
+            visit(near, q[~inside & open_])
 
         visit(self.root, np.arange(len(queries)))
-        return best
+
+
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares are beyond the range of numbers."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return np.sqrt(np.sum((vectors / largest) ** 2, axis=1)) * largest[:, 0]
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple:
-    """(query position, id, inner product) of up to ``k`` best rows of the shard for each query."""
+    """(query position, id, inner product) of up to ``k`` best rows of the shard for each query.
+
+    Vectors within a factor of two in length share a tree, the longest first. So a single very long one
+    neither blurs the distances of the others nor keeps their trees from being pruned.
+    """
     distinct, group = np.unique(vectors, axis=0, return_inverse=True)
     group = group.reshape(-1)
+    # Equal vectors become one row; rows are numbered by their smallest id, which decides ties.
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    by_id = np.argsort(least)
+    distinct, group = distinct[by_id], np.argsort(by_id)[group]
     order = np.lexsort((ids, group))
     first = np.searchsorted(group[order], np.arange(len(distinct) + 1))
-    norms = np.einsum("ij,ij->i", distinct, distinct)
-    tree = VantageTree(np.column_stack((distinct, np.sqrt(np.maximum(0, norms.max() - norms)))))
-    # Room for the query's own vector and for rounding among equal neighbours.
-    _, rows = tree.search(np.column_stack((queries, np.zeros(len(queries)))), min(k + 4, len(distinct)), factor)
-    q, at = np.nonzero(rows >= 0)
-    row = rows[q, at]
+    lengths, asked = lengths_of(distinct), lengths_of(queries)
+    directions = np.column_stack((queries / asked[:, None], np.zeros(len(queries))))
+    # One more than asked for, as a query may meet its own vector.
+    best = Best(queries, distinct, k + 1)
+    band = np.frexp(lengths)[1]
+    for n in np.unique(band)[::-1]:
+        rows = np.flatnonzero(band == n)
+        longest = lengths[rows].max()
+        points = distinct[rows] / longest
+        points = np.column_stack((points, np.sqrt(np.maximum(0, 1 - np.sum(points**2, axis=1)))))
+        VantageTree(rows, points).search(best, directions, asked * longest, factor)
+    q, at = np.nonzero(best.row < len(distinct))
+    row = best.row[q, at]
     copies = np.minimum(first[row + 1] - first[row], k + 1)
     score = np.sum(queries[q] * distinct[row], axis=1)
     nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)

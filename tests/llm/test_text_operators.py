@@ -60,6 +60,15 @@ def test_packing_round_trip(spark, docs):
     assert packing.pack(packing.token_pieces(empty(docs))).count() == 0
 
 
+def test_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    text = " " * 2_000_000 + "a"
+    ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    rows = packing.token_pieces(spark.createDataFrame([(1, text), (2, "b")], "doc_id long, text string")).orderBy("doc_id", "piece").collect()
+    assert [x for r in rows if r.doc_id == 1 for x in r.ids] == [*ids, 0] and len(rows[-1].ids) == 2
+
+
 def test_fullest_matches_all_subsets():
     random = np.random.default_rng(3)
     for _ in range(30):
@@ -187,6 +196,15 @@ def test_secrets_found_and_masked(spark):
     assert rows[0].masked == "é #' and api-key: x" and rows[6].masked is None and rows[3].masked == texts[3]
 
 
+@pytest.mark.parametrize("sign", ["=", " = "])
+def test_usual_credential_file(spark, sign):
+    key, secret = "AKIA" + "Q7" * 8, "wJ4/r" * 8  # made up for the test
+    text = f"[default]\naws_access_key_id{sign}{key}\naws_secret_access_key{sign}{secret}\n"
+    row = secret_scan.find_credentials(spark.createDataFrame([(1, text)], "doc_id long, text string"), mask="#").first()
+    assert [(s.kind, text[s.start : s.end]) for s in row.spans] == [("access", key), ("mixed", secret)]
+    assert row.masked == f"[default]\naws_access_key_id{sign}#\naws_secret_access_key{sign}#\n"
+
+
 def test_tokens_and_addresses_complete_each_other(spark):
     token, url = "aB3" * 12, "https://db.example.org/x"
     texts = [
@@ -242,3 +260,22 @@ def test_neighbours_match_all_pairs(spark, factor, least):
         if factor == 1:
             assert [i for i, _ in near] == best
     assert found >= least * 20 * len(got)
+
+
+@pytest.mark.parametrize("kind", ["one-hot", "binary", "one long", "all lengths"])
+def test_neighbours_with_ties_and_long_vectors(kind):
+    random = np.random.default_rng(6)
+    vectors = {
+        "one-hot": lambda: np.eye(200)[random.permutation(1400) % 200],
+        "binary": lambda: (random.random((3000, 12)) < 0.4).astype(float),
+        "one long": lambda: random.normal(size=(2000, 8)) * np.where(np.arange(2000) == 700, 1e9, 1)[:, None],
+        "all lengths": lambda: random.normal(size=(2000, 8)) * 10.0 ** random.uniform(-100, 100, 2000)[:, None],
+    }[kind]()
+    vectors = vectors[vectors.any(axis=1)]
+    ids = random.permutation(len(vectors))
+    asked = np.flatnonzero(ids % 20 == 0)
+    q, found, score = neighbours.search_shard(ids, vectors, ids[asked], vectors[asked], 20, 1.0)
+    for n, row in enumerate(asked):
+        every = np.sum(vectors * vectors[row], axis=1)
+        best = [i for i in ids[np.lexsort((ids, -every))] if i != ids[row]][:20]
+        assert found[q == n].tolist() == best
