@@ -10,7 +10,7 @@ neighbouring strings mostly share that part and travel as one stretch of text.
 3. Each group sorts its texts as suffixes: a merge sort in which two suffixes are compared by binary
    search for their common extension on prefix hashes, and equal ones are verified byte by byte.
    Stretches that occur whole in a smaller document are covered; the rest is compared string by string.
-4. The covered places return to their documents.
+4. The covered places return by parts of the documents, where overlapping ones are joined.
 
 Copies are reduced where they are read, so a passage found in much of the corpus reaches its group
 once per task, not once per document.
@@ -34,6 +34,9 @@ GRAM = 20
 ANNOUNCED_BYTES = 64 << 20
 SENT_BYTES = 8 << 20
 SORTED = 1 << 19
+#: Covered places return by parts of the documents: at least so many, each of at most so many bytes of text.
+DOCUMENT_PARTS = 256
+PART_BYTES = 256 << 20
 #: Bytes of a group's hash that are announced; groups that only look alike part again at step 3.
 HASH_BYTES = 5
 
@@ -189,7 +192,8 @@ def per_document(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
 ANNOUNCED = pa.schema([("bucket", pa.int32()), ("groups", pa.binary()), ("keys", pa.binary()), ("starts", pa.binary())])
 SHARED = pa.schema([("id", pa.int64()), ("starts", pa.binary())])
 SENT = pa.schema([("bucket", pa.int32()), ("groups", pa.binary()), ("keys", pa.binary()), ("starts", pa.binary()), ("counts", pa.binary()), ("text", pa.binary())])
-COVERED = pa.schema([("id", pa.int64()), ("starts", pa.binary()), ("counts", pa.binary())])
+COVERED = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("places", pa.binary())])
+RANGES = pa.schema([("id", pa.int64()), ("starts", pa.binary()), ("ends", pa.binary())])
 
 
 def batch_stretches(batch: pa.RecordBatch, powers: Powers) -> tuple[np.ndarray, ...]:
@@ -284,11 +288,41 @@ def send(buckets: int) -> Callable:
     return run
 
 
-def resolve(table: pa.Table) -> pa.Table:
-    """The strings of one bucket that a smaller document has, as (document, starts, numbers of strings)."""
+PLACE = np.dtype([("key", "<i8"), ("start", "<u4"), ("count", "<u4")])
+
+
+def packed(parts: int, keys: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.Table:
+    """Covered places as one row for each of the ``parts`` into which documents are dealt."""
+    part = (keys.astype(np.uint64) * ODD >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((start, keys, part))
+    places = np.empty(len(keys), PLACE)
+    places["key"], places["start"], places["count"] = keys[order], start[order], count[order]
+    used, first = np.unique(part[order], return_index=True)
+    rows = [{"part": int(n), "n": len(x), "places": pa.compress(x.tobytes(), "zstd", asbytes=True)} for n, x in zip(used, np.split(places, first[1:]))]
+    return pa.Table.from_pylist(rows, COVERED)
+
+
+def merge(table: pa.Table) -> pa.Table:
+    """The covered byte ranges of each document of one part, overlapping ones joined."""
+    rows = zip(table.column("places").to_pylist(), table.column("n").to_pylist())
+    places = np.concatenate([np.frombuffer(pa.decompress(x, n * PLACE.itemsize, "zstd", asbytes=True), PLACE) for x, n in rows])
+    places = places[np.lexsort((places["start"], places["key"]))]
+    keys, start = places["key"], places["start"].astype(np.int64)
+    end = start + places["count"] + REPEAT - 1
+    other = np.concatenate(([True], keys[1:] != keys[:-1]))
+    # Numbered documents keep the furthest end so far from reaching into the next document.
+    document = np.cumsum(other) << 33
+    reached = np.maximum.accumulate(document + end)
+    first = np.flatnonzero(np.concatenate(([True], (document + start)[1:] > reached[:-1])))
+    last = np.append(first[1:], len(keys)) - 1
+    return pa.Table.from_pylist([dict(zip(RANGES.names, r)) for r in per_document(keys[first], start[first], (reached - document)[last])], RANGES)
+
+
+def resolve(table: pa.Table, parts: int) -> pa.Table:
+    """The strings of one bucket that a smaller document has, ``packed`` by document."""
     keys, start, count = unpack(table, "keys", "<i8"), unpack(table, "starts", "<u4").astype(np.int64), unpack(table, "counts", "<u4").astype(np.int64)
     if table.column("bucket")[0].as_py() < 0:
-        return pa.Table.from_pylist([dict(zip(COVERED.names, r)) for r in per_document(keys, start, count)], COVERED)
+        return packed(parts, keys, start, count)
     group, powers = unpack(table, "groups", "<u8"), Powers()
     sizes = [int((np.frombuffer(c, "<u4").astype(np.int64) + REPEAT - 1).sum()) for c in table.column("counts").to_pylist()]
     data = np.frombuffer(b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("text").to_pylist(), sizes)), "u1")
@@ -323,8 +357,7 @@ def resolve(table: pa.Table) -> pa.Table:
         new[1:] = (np.diff(string) != 0) | (np.diff(offset) != 1)
         first = np.flatnonzero(new)
         found.append((keys[rows][string[first]], start[rows][string[first]] + offset[first], np.diff(np.append(first, len(hit)))))
-    found = map(np.concatenate, zip(*found)) if found else np.zeros((3, 0), np.int64)
-    return pa.Table.from_pylist([dict(zip(COVERED.names, r)) for r in per_document(*found)], COVERED)
+    return packed(parts, *map(np.concatenate, zip(*found)))
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
@@ -343,20 +376,20 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
     announced = texts.mapInArrow(announce(announced_to), sql(ANNOUNCED))
     shared = announced.groupBy("bucket").applyInArrow(company, sql(SHARED)).groupBy("id").agg(F.collect_list("starts").alias("starts"))
     sent = texts.join(shared, "id").select("id", "text", "starts").mapInArrow(send(sent_to), sql(SENT))
-    covered = sent.groupBy("bucket").applyInArrow(resolve, sql(COVERED))
-    covered = covered.groupBy("id").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
+    parts = max(DOCUMENT_PARTS, -(-size // PART_BYTES))
+    covered = sent.groupBy("bucket").applyInArrow(lambda table: resolve(table, parts), sql(COVERED))
+    covered = covered.groupBy("part").applyInArrow(merge, sql(RANGES))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column(1))
             rows = []
-            for id_, a, b, starts, counts in zip(batch.column(0).to_pylist(), offsets, offsets[1:], batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for id_, a, b, starts, ends in zip(batch.column(0).to_pylist(), offsets, offsets[1:], batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 text = data[a:b]
                 removed = np.zeros(len(text) + 1, np.int64)
                 if starts:
-                    begin, count = (np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in (starts, counts))
-                    np.add.at(removed, begin, 1)
-                    np.add.at(removed, begin + count + REPEAT - 1, -1)
+                    removed[np.frombuffer(starts, "<u4")] += 1
+                    removed[np.frombuffer(ends, "<u4")] -= 1
                 gone = np.cumsum(removed)[:-1] > 0
                 kept = text[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -364,7 +397,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, result)
 
     result = pa.schema([(key, pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
-    marked = texts.join(covered, "id", "left").select("id", "text", "starts", "counts")
-    lone = docs.where(F.col(key).isNull()).select(F.col(key).cast("long"), F.coalesce("text", F.lit("")), *(F.lit(None).cast(marked.schema[c].dataType) for c in ("starts", "counts")))
+    marked = texts.join(covered, "id", "left").select("id", "text", "starts", "ends")
+    lone = docs.where(F.col(key).isNull()).select(F.col(key).cast("long"), F.coalesce("text", F.lit("")), *(F.lit(None).cast(marked.schema[c].dataType) for c in ("starts", "ends")))
     marked = marked.union(lone)
     return marked.mapInArrow(finish, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
