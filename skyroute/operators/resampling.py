@@ -20,9 +20,9 @@ from . import scoring
 from .fares import magnitude
 from .routes import add_operating_profit, direction_counts, route_traffic, ticket_routes
 
-#: Revenues within about 2 % of each other are drawn together at their mean, which keeps the expected
+#: Revenues within about 5 % of each other are drawn together at their mean, which keeps the expected
 #: revenue and changes its variance by less than a thousandth.
-REVENUE_STEPS = 50
+REVENUE_STEPS = 20
 
 
 def counts(engineered: DataFrame, tickets: DataFrame) -> DataFrame:
