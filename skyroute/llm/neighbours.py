@@ -9,8 +9,6 @@ margin it leaves. With 1 the search is exact, and smaller factors skip more.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
