@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pytest
