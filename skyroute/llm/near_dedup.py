@@ -1,10 +1,10 @@
 """Near-duplicate documents by an LSH forest of MinHash signatures, with every link confirmed.
 
 A document is the set of its word shingles. Documents with the same set form a class and are searched
-once. Every tree of the forest orders the classes by its own sequence of minimum hashes; those below
-one node, which share a prefix of that order, are neighbours. The depth adapts to the region: where
-too many share a prefix, a longer one splits them. All pairs within a region are compared on their
-full shingle sets inside one task, which reports only what connects them, not the pairs.
+once. Every tree of the forest sorts the classes by its own sequence of minimum hashes. Neighbours in
+that order with a long enough common prefix are candidates: they form a region. The depth adapts to the
+region: where too many share a prefix, longer ones split them. All pairs within a region are compared
+on their full shingle sets inside one task, which reports only what connects them, not the pairs.
 
 Splitting a crowded region can part similar documents. So its documents are searched a second time, by
 an exact join: with all shingles ordered by rarity, a similar pair must share one of its first few. Only
@@ -14,7 +14,6 @@ pairs that the first search left in different groups are compared again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +29,40 @@ from .text import ODD, Powers, blocks, column_bytes, mix, shingle_sets
 #: Two documents with similarity s share no first prefix with a chance of (1 - s**4)**TREES:
 #: 3e-5 for 0.8, less than 1e-6 for 0.85.
 TREES = 20
-DEPTHS = (4, 6, 8)
+#: Minimum hashes that neighbours share at least, and those that an order goes by.
+SHARED, DEPTH = 4, 8
 REGION_ROWS = 1000
 #: Frequencies of shingles are counted by the first bits of their hashes. They only set the order.
 COUNTED_BITS = 20
 
 
 def signatures(sets: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 128-bit hash of each set, and the prefix hashes of each set in every tree and depth (0 for empty sets)."""
+    """A 128-bit hash of each set, and its place in the order of every tree (0 for empty sets).
+
+    A place is two numbers, each with 16 bits of ``SHARED`` minimum hashes.
+    """
     full = np.flatnonzero(np.diff(edges))
     same = np.zeros((len(edges) - 1, 2), np.uint64)
-    keys = np.zeros((len(edges) - 1, len(DEPTHS), TREES), np.uint64)
+    places = np.zeros((len(edges) - 1, 2, TREES), np.uint64)
     if len(full):
         same[full, 0] = np.add.reduceat(mix(sets), edges[full])
         same[full, 1] = np.add.reduceat(mix(sets ^ ODD), edges[full])
-        seeds = mix(np.arange(1, 2 * TREES * DEPTHS[0] + 1, dtype=np.uint64) * ODD).reshape(-1, 2)
+        seeds = mix(np.arange(1, 2 * TREES * SHARED + 1, dtype=np.uint64) * ODD).reshape(-1, 2)
         least = np.stack([np.minimum.reduceat((sets ^ x) * (m | np.uint64(1)), edges[full]) for x, m in seeds], axis=1)
-        for tree in range(TREES):
-            prefix = np.full(len(full), tree + 1, np.uint64)
-            for depth in range(1, DEPTHS[-1] + 1):
-                prefix = mix(prefix * ODD ^ least[:, (tree * DEPTHS[0] + depth - 1) % least.shape[1]])
-                if depth in DEPTHS:
-                    keys[full, DEPTHS.index(depth), tree] = prefix
-    return same, keys
+        least = mix(least) >> np.uint64(48)
+        for depth in range(DEPTH):
+            minima = (np.arange(TREES) * SHARED + depth) % least.shape[1]
+            places[full, depth // SHARED] |= least[:, minima] << np.uint64(48 - 16 * (depth % SHARED))
+    return same, places
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n_shingles, same, prefixes by depth) of every document; ``same`` is NULL for an empty set."""
-    names = [f"depth_{d}" for d in DEPTHS]
+    """(id, n_shingles, same, first, rest) of every document; ``same`` is NULL for an empty set.
+
+    ``first`` and ``rest`` hold the two numbers of its place in each tree.
+    """
     fields = [docs.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("same", T.BinaryType())]
-    fields += [T.StructField(n, T.ArrayType(T.LongType())) for n in names]
+    fields += [T.StructField(n, T.ArrayType(T.LongType())) for n in ("first", "rest")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -67,44 +70,109 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
             data, offsets = column_bytes(batch.column(1))
             for a, b in blocks(offsets):
                 sets, edges = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], powers, size)
-                same, keys = signatures(sets, edges)
+                same, places = signatures(sets, edges)
                 n = np.diff(edges)
                 at = np.arange(0, (b - a + 1) * TREES, TREES, dtype=np.int32)
                 columns = [batch.column(0).slice(a, b - a), pa.array(n), pa.array([s.tobytes() if k else None for s, k in zip(same, n)], pa.binary())]
-                columns += [pa.ListArray.from_arrays(at, np.ascontiguousarray(keys[:, d]).view(np.int64).reshape(-1)) for d in range(len(DEPTHS))]
+                columns += [pa.ListArray.from_arrays(at, np.ascontiguousarray(places[:, half]).view(np.int64).reshape(-1)) for half in (0, 1)]
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
     return docs.mapInArrow(run, T.StructType(fields))
 
 
+def common_prefixes(tree: np.ndarray, first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """How many minimum hashes each sorted row shares with the row before, 0 if fewer than ``SHARED``."""
+    out = np.zeros(len(tree), np.int64)
+    differ = (rest[1:] ^ rest[:-1]).view(np.uint64)
+    longer = sum((differ >> np.uint64(bits) == 0).astype(np.int64) for bits in (48, 32, 16, 0))
+    out[1:] = np.where((tree[1:] == tree[:-1]) & (first[1:] == first[:-1]), SHARED + longer, 0)
+    return out
+
+
+def cut(shared: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the regions of sorted rows, and which rows are in crowded ones.
+
+    A region is as shallow as ``most`` rows allow. Where more share the full depth, their order is
+    cut into pieces that overlap in one row.
+    """
+    n, regions = len(shared), []
+    left, crowded = np.ones(n, bool), np.zeros(n, bool)
+    for depth in range(SHARED, DEPTH + 1):
+        starts = np.flatnonzero(shared < depth)
+        sizes = np.diff(np.append(starts, n))
+        fits = sizes <= most
+        new = fits & (sizes > 1) & left[starts]
+        regions.append(np.column_stack((starts[new], starts[new] + sizes[new])))
+        left &= ~np.repeat(fits, sizes)
+        if depth == SHARED:
+            crowded = left.copy()
+    for start, size in zip(starts[~fits].tolist(), sizes[~fits].tolist()):
+        at = np.arange(start, start + size, most)
+        regions.append(np.column_stack((np.maximum(at - 1, start), np.minimum(at + most, start + size))))
+    return *np.concatenate(regions).T, crowded
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables that part no rows of equal (tree, first); the last table is one such run."""
+    held, last = [], None
+    for batch in batches:
+        if len(batch):
+            tree, first = (batch.column(c).to_numpy() for c in ("tree", "first"))
+            before = np.flatnonzero((tree != tree[-1]) | (first != first[-1]))
+            start = int(before[-1]) + 1 if len(before) else 0
+            if held and (start or last != (tree[-1], first[-1])):
+                yield pa.Table.from_batches([*held, batch.slice(0, start)])
+                held = []
+            elif start:
+                yield pa.Table.from_batches([batch.slice(0, start)])
+            held.append(batch.slice(start))
+            last = tree[-1], first[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def regions(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(region, id): the members of every region of the forest with company, at the depth that suits it.
 
     Also the ids in regions that were too large at the first depth, or None if there are none.
 
-    Regions with the same members in several trees count once. What is still too large at full depth
-    is dealt into parts that share the region's smallest id; each tree deals them differently.
+    Tasks get stretches of the sorted orders. What a stretch's edge may have cut is put together again.
+    Regions with the same members in several trees have the same number and count once.
     """
-    found, crowded = [], None
-    rows = classes.select("id", F.posexplode(f"depth_{DEPTHS[0]}").alias("tree", "region"))
-    for depth, deeper in zip(DEPTHS, (*DEPTHS[1:], None)):
-        sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-        sizes = save_scratch(sizes.where("n > 1").groupBy("n", "low", "high", "ids").agg(F.min("region").alias("region")), "regions")
-        found.append(rows.join(sizes.where(F.col("n") <= REGION_ROWS), "region").select("region", "id"))
-        large = sizes.where(F.col("n") > REGION_ROWS)
-        if large.isEmpty():
-            break
-        rows = rows.join(large, "region")
-        if deeper:
-            rows = save_scratch(rows.select("id", "tree"), "large")
-            crowded = crowded or rows.select("id").distinct()
-            rows = rows.join(classes.select("id", f"depth_{deeper}"), "id")
-            rows = rows.select("id", "tree", F.element_at(f"depth_{deeper}", F.col("tree") + 1).alias("region"))
-        else:
-            parts = F.ceil(F.col("n") / REGION_ROWS)
-            dealt = rows.select(F.xxhash64("region", F.pmod(F.xxhash64("id", "tree"), parts)).alias("region"), "id", "low")
-            found += [dealt.select("region", "id"), dealt.select("region", F.col("low").alias("id")).distinct()]
-    return reduce(DataFrame.union, found).distinct(), crowded
+    places = classes.select("id", F.xxhash64("id").alias("mark"), F.posexplode(F.arrays_zip("first", "rest")).alias("tree", "place"))
+    order = ["tree", "first", "rest", F.xxhash64("mark", "tree")]
+    places = places.select("id", "mark", "tree", "place.*").repartitionByRange(*order).sortWithinPartitions(*order)
+    fields = [T.StructField("region", T.LongType()), T.StructField("kind", T.StringType()), classes.schema["id"]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(kind: str, region: np.ndarray, ids: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+            kinds = pa.repeat(pa.scalar(kind), len(region))
+            yield from pa.table([pa.array(region.view(np.int64)), kinds, ids], [f.name for f in fields]).combine_chunks().to_batches(1 << 16)
+
+        edge = None
+        for table in whole_runs(batches):
+            tree, first, rest, mark = (table.column(c).to_numpy() for c in ("tree", "first", "rest", "mark"))
+            ids, shared = table.column("id"), common_prefixes(tree, first, rest)
+            starts, ends, crowded = cut(shared, REGION_ROWS)
+            sums = np.append(np.zeros(1, np.uint64), np.cumsum(mix(mark.view(np.uint64))))
+            sizes = ends - starts
+            members = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            yield from rows("region", np.repeat(sums[ends] - sums[starts], sizes), ids.take(pa.array(members)))
+            yield from rows("crowded", np.zeros(crowded.sum(), np.int64), ids.filter(pa.array(crowded)))
+            run_of = mix(first.view(np.uint64) ^ mix(tree.astype(np.uint64) + ODD))
+            if edge is None:
+                n = int(np.argmax(run_of != run_of[0])) or len(run_of)
+                yield from rows("edge", run_of[:n], ids.slice(0, n))
+                edge = run_of[0]
+        if edge is not None and run_of[0] != edge:
+            yield from rows("edge", run_of, ids)
+
+    found = save_scratch(places.mapInArrow(run, T.StructType(fields)), "regions")
+    edges = with_group_values(found.where("kind = 'edge'"), "region", F.col("id"), n=(F.count("*"), F.sum))
+    edges = save_scratch(edges.where("n > 1"), "edges")
+    members = found.where("kind = 'region'").union(edges.where(F.col("n") <= REGION_ROWS).drop("n"))
+    crowded = found.where("kind = 'crowded'").union(edges.where(F.col("n") > REGION_ROWS).drop("n")).select("id")
+    return members.select("region", "id").distinct(), None if crowded.isEmpty() else crowded.distinct()
 
 
 def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
