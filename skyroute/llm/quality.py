@@ -1,9 +1,9 @@
 """Document quality by co-training two classifiers on separate views.
 
 One view is the text's words, the other its metadata: source, language, length and layout. Each starts
-from the labelled documents. In every round, each view labels the unlabelled documents it is surest
-about and hands them to the other, so that each learns from what only its partner can see. Their
-scores are calibrated on labelled documents kept out of training and combined for all documents.
+from the labelled documents. In every round, each view scores all unlabelled documents and hands those
+it is surest about to the other, so that each learns from what only its partner can see. Their scores
+are calibrated on labelled documents kept out of training and combined for all documents.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import save_scratch
 from .samples import labelled
 from .text import NOT_SPACE, Powers, blocks, column_bytes, words
 
@@ -66,67 +67,88 @@ def margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1].astype(x.dtype) + weights[-1]
 
 
-def cotrain(views: list[np.ndarray], y: np.ndarray, known: np.ndarray, *, rounds: int = 5, share: float = 0.1, sure: float = 3.0) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of both views and of their combination. ``y`` counts only where ``known``.
+def both_views(rows: pa.Table, columns: tuple) -> list[np.ndarray]:
+    """The two views of a local table with ``text`` and the metadata ``columns``."""
+    data, offsets = column_bytes(rows.column("text"))
+    parts = [text_view(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], Powers()) for a, b in blocks(offsets)]
+    text = np.concatenate(parts) if parts else np.zeros((0, 1 << WORD_BITS), np.float32)
+    return [text, meta_view(data, offsets, *(rows.column(c).to_pylist() for c in columns))]
 
-    Each round passes on up to ``share`` of the unlabelled documents, those with a margin of ``sure`` or more.
+
+def margins(docs: DataFrame, models: list[np.ndarray], *, key: str, columns: tuple) -> DataFrame:
+    """(key, text_margin, meta_margin): how far each view puts each document on the good side."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    names = ["text_margin", "meta_margin"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            out = np.zeros((2, len(batch)))
+            data, offsets = column_bytes(batch.column(1))
+            for a, b in blocks(offsets, rows=256):
+                own, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                views = text_view(own, at, powers), meta_view(own, at, *(batch.column(c).slice(a, b - a).to_pylist() for c in (2, 3)))
+                out[:, a:b] = [margin(v, m) for v, m in zip(views, shared.value)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, out)], [key, *names])
+
+    return docs.select(key, "text", *columns).mapInArrow(run, T.StructType([docs.schema[key], *(T.StructField(n, T.DoubleType()) for n in names)]))
+
+
+def surest(scored: DataFrame, view: str, *, key: str, passed: int, sure: float) -> DataFrame:
+    """(key, label): up to ``passed`` documents on each side about which ``view`` is surest."""
+    good = scored.where(F.col(view) >= sure).orderBy(F.desc(view), key).limit(passed).select(key, F.lit(1).alias("label"))
+    bad = scored.where(F.col(view) <= -sure).orderBy(view, key).limit(passed).select(key, F.lit(0).alias("label"))
+    return good.union(bad)
+
+
+def cotrain(
+    sample: pa.Table, unlabelled: DataFrame, *, key: str, columns: tuple, rounds: int = 3, passed: int = 500, sure: float = 3.0
+) -> tuple[list[np.ndarray], np.ndarray] | None:
+    """Weights of both views and of their combination; None without labels of both kinds.
+
+    In round r each view passes on up to r * ``passed`` documents of either side, chosen from all
+    ``unlabelled`` ones, if their margin is ``sure`` or more.
     """
-    labelled_rows = np.flatnonzero(known)
-    kept_out, train = labelled_rows[::4], np.setdiff1d(labelled_rows, labelled_rows[::4])
+    y = sample.column("label").to_numpy().astype(float)
+    if len(np.unique(y)) < 2:
+        return None
+    views, every = both_views(sample, columns), np.arange(len(y))
+    kept_out, train = every[::4], np.setdiff1d(every, every[::4])
     if len(np.unique(y[train])) < 2 or len(np.unique(y[kept_out])) < 2:
-        kept_out = train = labelled_rows
-    pool, taught = np.flatnonzero(~known), [(train, y[train]), (train, y[train])]
-    for round_ in range(rounds + 1):
-        models = [logistic(v[rows], marks) for v, (rows, marks) in zip(views, taught)]
-        if round_ == rounds or not len(pool):
-            break
-        given = []
-        for view, model in zip(views, models):
-            score = margin(view[pool], model)
-            best = np.argsort(-np.abs(score), kind="stable")[: max(1, int((round_ + 1) * share * len(pool)))]
-            best = best[np.abs(score[best]) >= sure]
-            given.append((pool[best], (score[best] > 0).astype(float)))
-        taught = [(np.append(train, rows), np.append(y[train], marks)) for rows, marks in reversed(given)]
+        kept_out = train = every
+    models = [logistic(v[train], y[train]) for v in views]
+    for round_ in range(1, rounds + 1):
+        scored = save_scratch(margins(unlabelled, models, key=key, columns=columns), "margins")
+        models = []
+        for number, partner in enumerate(("meta_margin", "text_margin")):
+            chosen = surest(scored, partner, key=key, passed=round_ * passed, sure=sure)
+            taught = labelled(unlabelled, chosen, "label", 2 * round_ * passed, key=key, columns=columns)
+            x = np.concatenate((views[number][train], both_views(taught, columns)[number]))
+            models.append(logistic(x, np.append(y[train], taught.column("label").to_numpy())))
     both = np.column_stack([margin(v[kept_out], m) for v, m in zip(views, models)]).astype(np.float64)
     return models, logistic(both, y[kept_out], ridge=1e-2)
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality", sample_docs: int = 4000, pool_docs: int = 4000
+    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality", sample_docs: int = 4000, unlabelled: DataFrame | None = None
 ) -> DataFrame:
     """Chance that each document is good: (key, score, text_score, meta_score), all between 0 and 1.
 
     ``labels`` marks documents 1 for good and 0 for bad in column ``label``; up to ``sample_docs`` of
-    them and ``pool_docs`` others train the model. NULL texts count as empty ones, and missing
+    them train the model, together with the ``unlabelled`` documents that the views pass on to each
+    other: by default, all of ``docs`` without a label. NULL texts count as empty ones, and missing
     metadata is a value of its own. Without labels of both kinds every score is 0.5.
     """
     columns = ("source", "lang")
     sample = labelled(docs, labels, label, sample_docs, key=key, columns=columns)
-    others = docs.select(key).join(labels.select(key), key, "left_anti").withColumn(label, F.lit(-1))
-    sample = pa.concat_tables([sample, labelled(docs, others, label, pool_docs, key=key, columns=columns).cast(sample.schema)])
-    data, offsets = column_bytes(sample.column("text"))
-    y = sample.column("label").to_numpy().astype(float)
-    model = None
-    if {0.0, 1.0} <= set(y):
-        parts = [text_view(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], Powers()) for a, b in blocks(offsets)]
-        views = [np.concatenate(parts), meta_view(data, offsets, *(sample.column(c).to_pylist() for c in columns))]
-        model = cotrain(views, y, y >= 0)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if unlabelled is None:
+        unlabelled = docs.join(labels.where(F.col(label).isNotNull()).select(key), key, "left_anti")
+    model = cotrain(sample, unlabelled, key=key, columns=columns)
     names = ["score", "text_score", "meta_score"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
-        chance = lambda x: 1 / (1 + np.exp(-np.clip(x, -700, 700)))
-        for batch in batches:
-            out = np.full((len(batch), 3), 0.5)
-            data, offsets = column_bytes(batch.column(1))
-            for a, b in blocks(offsets, rows=256) if shared.value else ():
-                models, joint = shared.value
-                own, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-                views = text_view(own, at, powers), meta_view(own, at, *(batch.column(c).slice(a, b - a).to_pylist() for c in (2, 3)))
-                single = np.column_stack([margin(v, m) for v, m in zip(views, models)]).astype(np.float64)
-                out[a:b] = np.column_stack((chance(margin(single, joint)), chance(single)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, np.ascontiguousarray(out.T))], [key, *names])
-
-    fields = [docs.schema[key], *(T.StructField(n, T.DoubleType()) for n in names)]
-    return docs.select(key, "text", *columns).mapInArrow(score, T.StructType(fields))
+    if model is None:
+        return docs.select(key, *(F.lit(0.5).alias(n) for n in names))
+    views, (text, meta, constant) = model[0], model[1].tolist()
+    chance = lambda x: 1 / (1 + F.exp(-x))
+    both = F.col("text_margin") * text + F.col("meta_margin") * meta + constant
+    found = margins(docs, views, key=key, columns=columns)
+    return found.select(key, *(chance(x).alias(n) for n, x in zip(names, (both, F.col("text_margin"), F.col("meta_margin")))))
