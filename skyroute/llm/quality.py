@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import save_scratch
-from .samples import labelled
+from .samples import labelled_rows
 from .text import NOT_SPACE, Powers, blocks, column_bytes, words
 
 WORD_BITS = 11
@@ -67,12 +67,39 @@ def margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1].astype(x.dtype) + weights[-1]
 
 
-def both_views(rows: pa.Table, columns: tuple) -> list[np.ndarray]:
-    """The two views of a local table with ``text`` and the metadata ``columns``."""
-    data, offsets = column_bytes(rows.column("text"))
-    parts = [text_view(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], Powers()) for a, b in blocks(offsets)]
-    text = np.concatenate(parts) if parts else np.zeros((0, 1 << WORD_BITS), np.float32)
-    return [text, meta_view(data, offsets, *(rows.column(c).to_pylist() for c in columns))]
+def features(rows: DataFrame) -> pa.Table:
+    """(label, and for each view the columns and values that are not 0) of ``rows`` (key, text, source, lang, label).
+
+    Texts stay in the tasks; a row of the result has at most 14 kB, however long its text.
+    """
+    names = ["text_columns", "text_values", "meta_columns", "meta_values"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(1))
+            for a, b in blocks(offsets, rows=256):
+                own, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                views = text_view(own, at, powers), meta_view(own, at, *(batch.column(c).slice(a, b - a).to_pylist() for c in (2, 3)))
+                found = [batch.column(4).slice(a, b - a).cast(pa.float64())]
+                for view in views:
+                    used = [np.flatnonzero(row) for row in view]
+                    found += [pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary()), pa.array([row[u].tobytes() for row, u in zip(view, used)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(found, ["label", *names])
+
+    return rows.mapInArrow(run, "label double, " + ", ".join(f"{n} binary" for n in names)).toArrow()
+
+
+def dense(table: pa.Table, view: int, rows: np.ndarray, more: pa.Table | None = None) -> np.ndarray:
+    """One view of the given ``rows`` of ``features``, followed by all rows of ``more``."""
+    parts = [table.take(pa.array(rows)), *([more] if more else [])]
+    out = np.zeros((sum(map(len, parts)), (1 << WORD_BITS, META)[view]), np.float32)
+    at = 0
+    for part in parts:
+        for used, values in zip(part.column(1 + 2 * view), part.column(2 + 2 * view)):
+            out[at, np.frombuffer(used.as_py(), np.uint16)] = np.frombuffer(values.as_py(), np.float32)
+            at += 1
+    return out
 
 
 def margins(docs: DataFrame, models: list[np.ndarray], *, key: str, columns: tuple) -> DataFrame:
@@ -102,48 +129,48 @@ def surest(scored: DataFrame, view: str, *, key: str, passed: int, sure: float)
 
 
 def cotrain(
-    sample: pa.Table, unlabelled: DataFrame, *, key: str, columns: tuple, rounds: int = 3, passed: int = 500, sure: float = 3.0
+    sample: pa.Table, docs: DataFrame, marked: DataFrame, *, key: str, columns: tuple, rounds: int = 3, passed: int = 500, sure: float = 3.0
 ) -> tuple[list[np.ndarray], np.ndarray] | None:
     """Weights of both views and of their combination; None without labels of both kinds.
 
     In round r each view passes on up to r * ``passed`` documents of either side, chosen from all
-    ``unlabelled`` ones, if their margin is ``sure`` or more.
+    ``docs`` whose key is not in ``marked``, if their margin is ``sure`` or more. Only keys and margins
+    are shuffled, not texts.
     """
-    y = sample.column("label").to_numpy().astype(float)
+    y = sample.column("label").to_numpy()
     if len(np.unique(y)) < 2:
         return None
-    views, every = both_views(sample, columns), np.arange(len(y))
+    every = np.arange(len(y))
     kept_out, train = every[::4], np.setdiff1d(every, every[::4])
     if len(np.unique(y[train])) < 2 or len(np.unique(y[kept_out])) < 2:
         kept_out = train = every
-    models = [logistic(v[train], y[train]) for v in views]
+    models = [logistic(dense(sample, view, train), y[train]) for view in (0, 1)]
     for round_ in range(1, rounds + 1):
-        scored = save_scratch(margins(unlabelled, models, key=key, columns=columns), "margins")
+        scored = save_scratch(margins(docs, models, key=key, columns=columns).join(marked, key, "left_anti"), "margins")
         models = []
-        for number, partner in enumerate(("meta_margin", "text_margin")):
+        for view, partner in enumerate(("meta_margin", "text_margin")):
             chosen = surest(scored, partner, key=key, passed=round_ * passed, sure=sure)
-            taught = labelled(unlabelled, chosen, "label", 2 * round_ * passed, key=key, columns=columns)
-            x = np.concatenate((views[number][train], both_views(taught, columns)[number]))
-            models.append(logistic(x, np.append(y[train], taught.column("label").to_numpy())))
-    both = np.column_stack([margin(v[kept_out], m) for v, m in zip(views, models)]).astype(np.float64)
+            taught = features(labelled_rows(docs, chosen, "label", 2 * round_ * passed, key=key, columns=columns))
+            models.append(logistic(dense(sample, view, train, taught), np.append(y[train], taught.column("label").to_numpy())))
+    both = np.column_stack([margin(dense(sample, view, kept_out), m) for view, m in enumerate(models)]).astype(np.float64)
     return models, logistic(both, y[kept_out], ridge=1e-2)
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality", sample_docs: int = 4000, unlabelled: DataFrame | None = None
+    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality", sample_docs: int = 4000, learn_from: Column | None = None
 ) -> DataFrame:
     """Chance that each document is good: (key, score, text_score, meta_score), all between 0 and 1.
 
     ``labels`` marks documents 1 for good and 0 for bad in column ``label``; up to ``sample_docs`` of
-    them train the model, together with the ``unlabelled`` documents that the views pass on to each
-    other: by default, all of ``docs`` without a label. NULL texts count as empty ones, and missing
-    metadata is a value of its own. Without labels of both kinds every score is 0.5.
+    them train the model, together with documents without a label that the views pass on to each
+    other. ``learn_from``, a condition on ``docs``, keeps the others out of training. NULL texts count
+    as empty ones, and missing metadata is a value of its own. Without labels of both kinds every score
+    is 0.5.
     """
     columns = ("source", "lang")
-    sample = labelled(docs, labels, label, sample_docs, key=key, columns=columns)
-    if unlabelled is None:
-        unlabelled = docs.join(labels.where(F.col(label).isNotNull()).select(key), key, "left_anti")
-    model = cotrain(sample, unlabelled, key=key, columns=columns)
+    taught = docs if learn_from is None else docs.where(learn_from)
+    sample = features(labelled_rows(taught, labels, label, sample_docs, key=key, columns=columns))
+    model = cotrain(sample, taught, labels.where(F.col(label).isNotNull()).select(key), key=key, columns=columns)
     names = ["score", "text_score", "meta_score"]
     if model is None:
         return docs.select(key, *(F.lit(0.5).alias(n) for n in names))

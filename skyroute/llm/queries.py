@@ -92,9 +92,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned without the fifth of the documents that is held out."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = fold("doc_id", 5) == 0
-    labels = labels.where(~held_out)
-    unlabelled = docs.where(~held_out).join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
-    scored = quality.score_quality(docs, labels, unlabelled=unlabelled)
+    scored = quality.score_quality(docs, labels.where(~held_out), learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_score", "meta_score")
 
 

@@ -13,7 +13,12 @@ def fold(key: str, folds: int) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, *, key: str = "doc_id", columns: tuple = ()) -> pa.Table:
-    """Text and label of up to ``limit`` documents with a label, as one local table.
+    """The rows of ``labelled_rows`` as one local table."""
+    return labelled_rows(docs, labels, label, limit, key=key, columns=columns).toArrow()
+
+
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, *, key: str = "doc_id", columns: tuple = ()) -> DataFrame:
+    """(key, text, columns, label) of up to ``limit`` documents with a label, by key.
 
     The keys with the smallest hashes are taken, so the sample is spread over all rows and the same
     in every run; only their texts are read out. Rows without text count as empty ones. Of rows that
@@ -23,4 +28,4 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, *, key:
     chosen = F.broadcast(chosen.orderBy(F.xxhash64(key), key).limit(limit))
     row = F.struct(F.coalesce("text", F.lit("")).alias("text"), *columns).alias("row")
     found = docs.select(key, row).join(chosen.withColumnRenamed(label, "label"), key)
-    return found.groupBy(key, "label").agg(F.min("row").alias("row")).select(key, "row.*", "label").orderBy(key).toArrow()
+    return found.groupBy(key, "label").agg(F.min("row").alias("row")).select(key, "row.*", "label").orderBy(key)
