@@ -279,3 +279,19 @@ def test_neighbours_with_ties_and_long_vectors(kind):
         every = np.sum(vectors * vectors[row], axis=1)
         best = [i for i in ids[np.lexsort((ids, -every))] if i != ids[row]][:20]
         assert found[q == n].tolist() == best
+
+
+def test_sorted_orders_are_cut_into_regions_by_common_prefix():
+    pick = np.random.default_rng(5)
+    rows = sorted(tuple(int(x) for x in pick.choice(3, 8, p=(0.8, 0.1, 0.1))) for _ in range(400))
+    shared = [0] + [next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), 8) for a, b in zip(rows, rows[1:])]
+    shared = np.array([n if n >= near_dedup.SHARED else 0 for n in shared])
+    starts, ends, crowded = near_dedup.cut(shared, 20)
+    found = {(a, b) for s, e in zip(starts, ends) for a in range(s, e) for b in range(a + 1, e)}
+    assert (ends - starts).max() <= 21 and crowded.any() and not crowded.all()
+    for a in range(len(rows)):
+        for b in range(a + 1, len(rows)):
+            if rows[a][: near_dedup.SHARED] == rows[b][: near_dedup.SHARED]:
+                assert (a, b) in found or (crowded[a] and crowded[b])
+            else:
+                assert (a, b) not in found
