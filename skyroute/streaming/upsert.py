@@ -60,14 +60,15 @@ def current_days(spark: SparkSession, batch: DataFrame, target_dir: str, day: st
 def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, key: list[str], version_col: str,
                 partition_col: str) -> None:
     """Merge one batch (already carrying ``partition_col``) into the partitioned target table."""
-    merged = latest_per_key(batch, key, version_col)
-    current = current_days(spark, batch, target_dir, partition_col)
+    # The batch is reduced and saved once, since each use of a micro-batch cleans its rows again.
+    path = config.scratch_path(spark, "merge")
+    latest_per_key(batch, key, version_col).write.parquet(path)
+    merged = spark.read.schema(batch.schema).parquet(path)
+    current = current_days(spark, merged, target_dir, partition_col)
     if current is not None:
         merged = latest_per_key(merged.unionByName(current), key, version_col)
-    # The target is read and replaced, so the merged rows are written elsewhere first.
-    path = config.scratch_path(spark, "merge")
-    merged.write.parquet(path)
-    write_days(spark.read.schema(merged.schema).parquet(path), target_dir, partition_col, "overwrite")
+    # Days are replaced when the whole write commits, so their current rows can be read until then.
+    write_days(merged, target_dir, partition_col, "overwrite")
     config.remove_scratch(spark, path)
 
 
@@ -98,13 +99,13 @@ def insert_absent(spark: SparkSession, batch: DataFrame, target_dir: str, key: s
     version, so existing files are never rewritten. Copies share ``partition_col``, so only the days
     of the batch are compared. Re-running a batch appends nothing.
     """
-    incoming = batch.dropDuplicates([key])
-    current = current_days(spark, batch, target_dir, partition_col)
+    path = config.scratch_path(spark, "insert")
+    batch.dropDuplicates([key]).write.parquet(path)
+    incoming = spark.read.schema(batch.schema).parquet(path)
+    current = current_days(spark, incoming, target_dir, partition_col)
     if current is not None:
         incoming = incoming.join(current.select(key), key, "left_anti").select(*batch.columns)
-    path = config.scratch_path(spark, "insert")
-    incoming.write.parquet(path)
-    write_days(spark.read.schema(incoming.schema).parquet(path), target_dir, partition_col, "append")
+    write_days(incoming, target_dir, partition_col, "append")
     config.remove_scratch(spark, path)
 
 

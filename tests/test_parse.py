@@ -37,6 +37,12 @@ def test_numbers_strict_syntax(spark):
                    None, None, None, None, None, None, None]
 
 
+def test_white_space_around_plain_text_is_no_part_of_it(spark):
+    edges = ["\n", "\t", "\u2028", "\u00a0"]
+    assert _one_col(spark, ["5" + e for e in edges] + [e + "5" for e in edges], parse.to_double) == [5.0] * 8
+    assert _one_col(spark, ["JFK" + e for e in edges] + [e + "JFK" for e in edges], parse.to_code) == ["JFK"] * 8
+
+
 def test_whole_numbers(spark):
     values = ["2019", "2019.0", "19", "1.0", "1.5", "Q1", "", None, "-3"]
     assert _one_col(spark, values, parse.to_whole) == [2019, 2019, 19, 1, None, None, None, None, -3]

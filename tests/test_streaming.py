@@ -111,3 +111,20 @@ def test_ticket_upsert_one_row_per_itinerary_and_rerun(spark, tmp_path, sf001):
         "load_day", F.date_format("LOAD_TS", "yyyy-MM-dd"))
     upsert.insert_absent(spark, batch, target, "ITIN_ID", "load_day")
     assert spark.read.parquet(target).count() == expected.count()
+
+
+def test_upserts_clean_a_batch_once(spark, tmp_path):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def clean(code):
+        cleaned.add(1)
+        return code
+
+    day = F.udf(clean, "string").asNondeterministic()
+    for i in range(2):
+        batch = spark.range(10).select("id", F.lit(i).alias("version"), day(F.lit("2019-01-01")).alias("day"))
+        upsert.merge_batch(spark, batch, str(tmp_path / "latest"), ["id"], "version", "day")
+        upsert.insert_absent(spark, batch, str(tmp_path / "first"), "id", "day")
+    assert cleaned.value == 40
+    assert {(r.id, r.version) for r in spark.read.parquet(str(tmp_path / "latest")).collect()} == {(i, 1) for i in range(10)}
+    assert {(r.id, r.version) for r in spark.read.parquet(str(tmp_path / "first")).collect()} == {(i, 0) for i in range(10)}
