@@ -60,7 +60,10 @@ def route_summary_stream(spark: SparkSession, flights_landing: str, tickets_land
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The summary uses the state twice; unsaved, each use would clean the batch and update the state again.
+        batch.persist()
         sinks.write_parquet(summary_from_state(batch), table_dir)
+        batch.unpersist()
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
