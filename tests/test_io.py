@@ -69,3 +69,10 @@ def test_flights_by_quarter_partition_matches_ingest(spark, tmp_path, sf001):
     rejected = spark.read.parquet(f"{out}/rejected").count()
     total = tables.read_table(spark, sf001, "flights").count()
     assert rejected + sum(counts.values()) == total
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    sinks.write_csv(spark.range(100).selectExpr("id", "'a\\nb' AS text").coalesce(1), str(path), rows_per_file=30)
+    assert len(list(path.glob("part-*.csv"))) == 4
+    assert Counter(sinks.read_csv_text(spark, str(path)).collect()) == Counter((str(i), "a\nb") for i in range(100))
