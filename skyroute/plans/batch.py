@@ -155,7 +155,9 @@ def write_flights_by_quarter(spark: SparkSession, source_dir: str, output_dir: s
     dated = cleaning.clean_flights_all_dates(raw).where(F.col("FL_DATE").isNotNull()).withColumns(
         {"fl_year": F.year("FL_DATE"), "fl_quarter": F.quarter("FL_DATE")}
     )
-    (dated.write.mode("overwrite")
+    # Spark sorts a task's rows by quarter, so large inputs are first dealt by leg into tasks of moderate size.
+    leg = [c for c in ("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN") if c in dated.columns]
+    (dated.hint("rebalance", *leg).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("fl_year", "fl_quarter")
      .parquet(f"{out}/flights_by_quarter"))
     undated = cleaning.normalize_headers(raw).where(to_timestamp_iso(null_tokens("FL_DATE")).isNull())

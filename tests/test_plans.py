@@ -1,6 +1,6 @@
 """Physical plan properties: no Python UDFs, pushed filters, pruned columns, no fact-to-fact join."""
 
-from skyroute.plans import jobs
+from skyroute.plans import batch, jobs
 
 
 def _plan(df):
@@ -23,3 +23,20 @@ def test_no_window_over_legs_in_route_jobs(spark, sf001):
                 jobs.approx_heavy_routes):
         plan = _plan(job(spark, sf001))
         assert "Window" not in plan, job.__name__
+
+
+def test_large_input_is_dealt_out_before_it_is_sorted_by_quarter(spark, tmp_path):
+    rows = [(f"2019-0{1 + i % 9}-01", "AA", "JFK", "LAX", "x" * 50 + str(i)) for i in range(4000)]
+    raw = spark.createDataFrame(rows, "FL_DATE string, OP_CARRIER string, ORIGIN string, DESTINATION string, TAIL_NUM string")
+    raw.coalesce(1).write.parquet(str(tmp_path / "flights.parquet"))
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {s: spark.conf.get(s) for s in sizes}
+    for s in sizes:
+        spark.conf.set(s, "10000")
+    try:
+        counts = batch.write_flights_by_quarter(spark, str(tmp_path), str(tmp_path / "archive")).collect()
+    finally:
+        for s, value in before.items():
+            spark.conf.set(s, value)
+    assert sum(r.legs for r in counts) == 4000
+    assert len(list((tmp_path / "archive" / "flights_by_quarter").rglob("part-*.parquet"))) > 3
