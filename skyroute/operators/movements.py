@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import CODE_STEPS, apply_steps, clamp_flag, strip_edges, to_timestamp_iso, upper_unicode
+from ..functions.parse import apply_steps, clamp_flag, landed_code, strip_edges, to_timestamp_iso, upper_unicode
 from .cleaning import alias_dest, in_quarter, normalize_headers, quarter_bounds, scan_null_tokens
 from .features import round_trip_id
 
@@ -25,7 +25,7 @@ def tail_number(c: Column) -> Column:
 
 def type_movements(df: DataFrame) -> DataFrame:
     """Codes, tail number, the 0/1 cancellation flag and zone-less times from text."""
-    steps = {c: CODE_STEPS for c in ("OP_CARRIER", "ORIGIN", "DEST")} | {c: (to_timestamp_iso,) for c in TIMES}
+    steps = {c: (landed_code,) for c in ("OP_CARRIER", "ORIGIN", "DEST")} | {c: (to_timestamp_iso,) for c in TIMES}
     steps |= {"TAIL_NUM": (tail_number,), "CANCELLED": (clamp_flag,)}
     return apply_steps(df, {c: s for c, s in steps.items() if c in df.columns})
 

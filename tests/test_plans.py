@@ -1,6 +1,8 @@
 """Physical plan properties: no Python UDFs, pushed filters, pruned columns, no fact-to-fact join."""
 
+from skyroute.operators import cleaning
 from skyroute.plans import batch, jobs
+from skyroute.sources import tables
 
 
 def _plan(df):
@@ -18,6 +20,12 @@ def test_quarter_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(FL_DATE), GreaterThanOrEqual(FL_DATE,2019-01-01), LessThan(FL_DATE,2019-04-01)" in plan
 
 
+def test_flights_are_cleaned_in_one_projection(spark, sf001):
+    """Each further projection would copy every row once more."""
+    plan = _plan(cleaning.ingest_flights(tables.read_table(spark, sf001, "flights")))
+    assert plan.count(" Project [") == 1
+
+
 def test_no_window_over_legs_in_route_jobs(spark, sf001):
     for job in (jobs.route_summary, jobs.route_scores, jobs.check_duplicates, jobs.carrier_route_share,
                 jobs.approx_heavy_routes):
