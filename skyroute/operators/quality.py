@@ -34,10 +34,16 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def _null_aggregates(df: DataFrame) -> list[Column]:
+    return [F.count(F.when(_missing(df, c), F.lit(1))).alias(f"c{i}") for i, c in enumerate(df.columns)]
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """(column, null_count) for every column, from one aggregation and an unpivot of its row."""
-    names = df.columns
-    wide = df.agg(*[F.count(F.when(_missing(df, c), F.lit(1))).alias(f"c{i}") for i, c in enumerate(names)])
+    return _unpivot(df.agg(*_null_aggregates(df)), df.columns)
+
+
+def _unpivot(wide: DataFrame, names: list[str]) -> DataFrame:
     pairs = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', c{i}" for i, c in enumerate(names))
     return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (column, null_count)")
 
@@ -95,6 +101,28 @@ def check_occupancy_bounds(df: DataFrame, col: str = "OCCUPANCY_RATE", lower: fl
     return df.where(_outside(c, lower, upper)).select(c.alias("value"), F.lit("occupancy_out_of_bounds").alias("issue"))
 
 
+def leg_profile(df: DataFrame, lower: float = 0.0, upper: float = 1.2) -> DataFrame:
+    """What the missing-value and occupancy checks need, from one pass over the legs.
+
+    One row per task and occupancy rate outside [lower, upper] (NULL for all other legs): the legs, and how many of
+    them lack each column. :func:`profiled_nulls` and :func:`profiled_occupancy` read the findings from it.
+    """
+    rate = F.col("OCCUPANCY_RATE")
+    return df.groupBy(F.spark_partition_id().alias("task"), F.when(_outside(rate, lower, upper), rate).alias("value")).agg(
+        F.count(F.lit(1)).alias("legs"), *_null_aggregates(df))
+
+
+def profiled_nulls(profile: DataFrame, names: list[str]) -> DataFrame:
+    """:func:`null_counts` of the profiled legs, whose columns are ``names``."""
+    return _unpivot(profile.agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i in range(len(names))]), names)
+
+
+def profiled_occupancy(profile: DataFrame) -> DataFrame:
+    """:func:`check_occupancy_bounds` of the profiled legs: one row for each leg."""
+    each = profile.where(F.col("value").isNotNull()).select("value", F.explode(F.sequence(F.lit(1), F.col("legs"))))
+    return each.select("value", F.lit("occupancy_out_of_bounds").alias("issue"))
+
+
 def join_cardinality(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """One row: the most right rows any left key matches, and whether that is at most one.
 

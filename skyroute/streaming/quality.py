@@ -32,8 +32,11 @@ def issue_log_stream(spark: SparkSession, flights_landing: str, airports_raw: Da
     legs = cleaning.ingest_flights(landing_stream(spark, flights_landing, max_files_per_trigger=max_files_per_trigger))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        totals = quality.null_counts(batch)
+        # The batch is read once; its profile is small, so the checks read that as often as they need.
+        profile = quality.leg_profile(batch)
+        sinks.write_parquet(profile, f"{findings_dir}/profile-{batch_id}")
+        profile = spark.read.schema(profile.schema).parquet(f"{findings_dir}/profile-{batch_id}")
+        totals = quality.profiled_nulls(profile, batch.columns)
         before = tables.read_if_there(spark, f"{findings_dir}/nulls-{batch_id - 1}", totals.schema)
         if before is not None:
             totals = totals.union(before.select(*totals.columns)).groupBy("column").agg(F.sum("null_count").alias("null_count"))
@@ -41,9 +44,8 @@ def issue_log_stream(spark: SparkSession, flights_landing: str, airports_raw: Da
         totals = spark.read.parquet(f"{findings_dir}/nulls-{batch_id}").where(F.col("null_count") > 0)
         nulls = totals.select("column", F.lit("nulls").alias("issue"), F.col("null_count").alias("count"))
         sinks.write_parquet(_log(nulls), f"{table_dir}/part=nulls")
-        occupancy = quality.check_occupancy_bounds(batch).withColumn("value", quality.value_text(F.col("value")))
+        occupancy = quality.profiled_occupancy(profile).withColumn("value", quality.value_text(F.col("value")))
         sinks.write_parquet(_log(occupancy), f"{table_dir}/part=occupancy-{batch_id}")
-        batch.unpersist()
 
     writer = legs.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint_dir)
     query = run(writer, available_now)

@@ -50,6 +50,20 @@ def test_issue_log_survives_restart(spark, tmp_path, sf001):
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
+def test_profile_reads_each_leg_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def rate(i):
+        read.add(1)
+        return [0.5, 1.5, None, -0.25][i % 4]
+
+    legs = spark.range(20).select("id", F.udf(rate, "double").asNondeterministic()(F.col("id").cast("int")).alias("OCCUPANCY_RATE"))
+    profile = quality.leg_profile(legs).localCheckpoint()
+    assert {r["column"]: r.null_count for r in quality.profiled_nulls(profile, legs.columns).collect()} == {"id": 0, "OCCUPANCY_RATE": 5}
+    assert sorted(r["value"] for r in quality.profiled_occupancy(profile).collect()) == [-0.25] * 5 + [1.5] * 5
+    assert read.value == 20
+
+
 def test_daily_counts_survive_restart(spark, tmp_path, sf001):
     landing = _land(spark, sf001, "flights", str(tmp_path / "landing"))
     got = _stopped_and_resumed(daily.daily_route_legs_stream, spark, landing,
