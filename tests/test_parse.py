@@ -37,6 +37,11 @@ def test_numbers_strict_syntax(spark):
                    None, None, None, None, None, None, None]
 
 
+def test_only_digits_skip_the_strict_pattern(spark):
+    plain, other = ["5", "-9.00", "+.5"], ["1-2", "1,5", "1_0", "1e5", " 5", "5d", "0x1p3", "9" * 300]
+    assert _one_col(spark, plain + other, parse._digits_only) == [True] * len(plain) + [False] * len(other)
+
+
 def test_white_space_around_plain_text_is_no_part_of_it(spark):
     edges = ["\n", "\t", "\u2028", "\u00a0"]
     assert _one_col(spark, ["5" + e for e in edges] + [e + "5" for e in edges], parse.to_double) == [5.0] * 8
